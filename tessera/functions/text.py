@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tessera.shipping import ship_by_value
 
@@ -34,13 +35,13 @@ def _fold_spacing(value):
     return " ".join(unicodedata.normalize("NFC", value).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_value(s: pd.Series) -> pd.Series:
     """Strip surrounding white space, lower-case, then Unicode NFC."""
     return s.map(_fold, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_title(s: pd.Series) -> pd.Series:
     """NFC, lower-case, strip, and make inner runs of white space one space."""
     return s.map(_fold_spacing, na_action="ignore")
