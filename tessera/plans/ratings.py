@@ -29,6 +29,11 @@ from tessera.functions.columns import (
 )
 from tessera.functions.text import fold_title, split_genres
 from tessera.operators.analytics import mean_of, rating_totals, top_k, top_k_per_group
+from tessera.operators.current_state import CurrentStateTable
+from tessera.operators.ordering import prior_max
+from tessera.operators.sessions import sessionize
+import hashlib
+
 from tessera.session import use_utc, work_path
 from tessera.sources.tables import read_table, read_text_table
 
@@ -201,6 +206,28 @@ SELECT userId, movieId, rating, timestamp,
                CASE WHEN bad_time THEN 'bad_timestamp' END], lambda x: x IS NOT NULL) AS reasons
 FROM checked WHERE bad_movie OR bad_rating OR bad_time"""
 
+RATING_SESSIONS_SQL = "WITH " + TYPED_RATINGS_CTE + """,
+ordered AS (
+  SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL OR epoch(timestamp) - epoch(lag(timestamp) OVER w) > 1800
+                 THEN 1 ELSE 0 END AS new
+  FROM typed WHERE timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY userId ORDER BY timestamp)
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid FROM ordered)
+SELECT userId, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT CASE WHEN movieId <> '' THEN movieId END) AS n_movies
+FROM numbered GROUP BY userId, sid"""
+
+RATINGS_LATE_ARRIVALS_SQL = "WITH " + TYPED_RATINGS_CTE.replace("FROM ratings", "FROM (SELECT row_number() OVER () AS rn, * FROM ratings)").replace("SELECT userId, movieId,", "SELECT rn, userId, movieId,") + """,
+prior AS (SELECT *, max(timestamp) OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM typed)
+SELECT userId, movieId, rating, timestamp, CAST(epoch(pm) - epoch(timestamp) AS BIGINT) AS lateness_seconds
+FROM prior WHERE timestamp IS NOT NULL AND epoch(pm) - epoch(timestamp) > 86400"""
+
+LATEST_RATING_PER_USER_MOVIE_SQL = "WITH " + TYPED_RATINGS_CTE + """
+SELECT userId, movieId, rating, timestamp, count(*) OVER (PARTITION BY userId, movieId) AS n_versions
+FROM typed WHERE movieId IS NOT NULL AND movieId <> '' AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC NULLS LAST) = 1"""
+
 # --------------------------------------------------------------------------
 # Typing and loading.
 
@@ -582,3 +609,99 @@ def approx_top_movies(spark: SparkSession, folder: str, k: int = 100) -> DataFra
     w = Window.orderBy(F.col("est_count").desc(), F.col("movieId").asc())
     return top.select("movieId", "est_count", F.row_number().over(w).cast("int").alias("rank"))
 
+
+
+# --------------------------------------------------------------------------
+# Order-dependent jobs.
+
+
+def rating_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each rater's ratings grouped into sessions split by gaps over 30 minutes."""
+    ratings = typed_ratings(spark, folder).where(F.col("timestamp").isNotNull())
+    rows = sessionize(ratings, "userId", "timestamp", gap_seconds, out="session_start")
+    return rows.groupBy("userId", "session_start").agg(
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.countDistinct(F.when(F.col("movieId") != "", F.col("movieId"))).alias("n_movies"),
+    )
+
+
+def late_arrivals(scan: DataFrame, threshold_seconds: int = 86400) -> DataFrame:
+    """Rows whose time is more than ``threshold_seconds`` before an earlier row of the same file.
+
+    ``scan`` is a direct scan of raw ratings; stored order comes from each
+    file's row index.
+    """
+    raw = scan.select(
+        *[F.col(c).cast("string").alias(c) for c in ("userId", "movieId", "rating", "timestamp")],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    typed = raw.select(
+        "_file",
+        "_row",
+        "userId",
+        "movieId",
+        as_double("rating").alias("rating"),
+        epoch_to_timestamp("timestamp").alias("timestamp"),
+    )
+    secs = typed.withColumn("_s", F.unix_seconds("timestamp"))
+    prior = prior_max(secs, "_file", "_row", "_s", out="_prior")
+    lateness = F.col("_prior") - F.col("_s")
+    return prior.where(F.col("_s").isNotNull() & (lateness > threshold_seconds)).select(
+        "userId", "movieId", "rating", "timestamp", lateness.cast("bigint").alias("lateness_seconds")
+    )
+
+
+def ratings_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings that arrive after rows at least a day newer, in stored order per file."""
+    use_utc(spark)
+    return late_arrivals(read_table(spark, folder, "ratings"))
+
+
+# --------------------------------------------------------------------------
+# Current state per (user, movie).
+
+
+def _reduce_latest(rows: DataFrame) -> DataFrame:
+    """One row per (userId, movieId): the best version and the number of versions.
+
+    Accepts raw typed rows or already-reduced rows (both carry ``_best`` and
+    ``_n`` once reduced), so the reduction can be re-applied after a union.
+    """
+    if "_best" not in rows.columns:
+        best = F.struct(
+            F.col("timestamp").alias("t"), F.col("rating").isNotNull().alias("has"), F.col("rating").alias("r")
+        )
+        rows = rows.select("userId", "movieId", best.alias("_best"), F.lit(1).cast("bigint").alias("_n"))
+    return rows.groupBy("userId", "movieId").agg(F.max("_best").alias("_best"), F.sum("_n").cast("bigint").alias("_n"))
+
+
+def _publish_latest(stored: DataFrame) -> DataFrame:
+    return stored.select(
+        "userId", "movieId", F.col("_best.r").alias("rating"), F.col("_best.t").alias("timestamp"), F.col("_n").alias("n_versions")
+    )
+
+
+def latest_ratings_table(spark: SparkSession, path: str) -> CurrentStateTable:
+    """The current-state table of ratings keyed by (userId, movieId) at ``path``."""
+    return CurrentStateTable(spark, path, ["userId", "movieId"], _reduce_latest, _publish_latest)
+
+
+def mergeable_ratings(typed: DataFrame) -> DataFrame:
+    """Typed ratings that can enter the current-state table."""
+    return joinable(typed).where(F.col("timestamp").isNotNull())
+
+
+def latest_rating_per_user_movie(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Upsert the ratings into the current-state table and return it.
+
+    The whole table is merged as one batch, identified by its source; a
+    repeated call finds the batch in the log and leaves the table unchanged.
+    """
+    use_utc(spark)
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+    state = state or work_path(spark, "latest_ratings", tag)
+    table = latest_ratings_table(spark, state)
+    table.merge(mergeable_ratings(typed_ratings(spark, folder)), f"{folder}/ratings")
+    return table.read()

@@ -14,25 +14,27 @@ from pyspark.sql.types import StructType
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Options that make text survive a write and a read unchanged.
-_ROUND_TRIP = {
+_COMMON = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "\u0000null\u0000",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
-_WRITE_ONLY = {"quoteAll": "false"}
+# The writer puts NULL as an unquoted empty field and an empty string as
+# "".  The reader's NULL marker is a NUL character, which a CSV field does
+# not otherwise hold, so only the unquoted empty field reads as NULL.
+_READ = {"multiLine": "true", "nullValue": "\u0000"}
+_WRITE: dict[str, str] = {}
 
 
 def _reader(spark: SparkSession, **extra: str):
-    opts = dict(_ROUND_TRIP)
+    opts = dict(_COMMON)
+    opts.update(_READ)
     opts.update(extra)
     return spark.read.options(**opts)
 
@@ -63,8 +65,8 @@ def read_csv_dataset(spark: SparkSession, folder: str, schema: StructType | str
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace ``folder`` with CSV part files, each with a header."""
-    opts = dict(_ROUND_TRIP)
-    opts.update(_WRITE_ONLY)
+    opts = dict(_COMMON)
+    opts.update(_WRITE)
     df.write.mode("overwrite").options(**opts).csv(folder)
 
 
