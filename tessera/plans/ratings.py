@@ -167,7 +167,7 @@ SELECT movieId, count(*) AS n, quantile_disc(rating, 0.5) AS p50, quantile_disc(
 FROM typed WHERE rating IS NOT NULL AND movieId IS NOT NULL AND movieId <> ''
 GROUP BY movieId"""
 
-APPROX_DISTINCT_RATERS_PER_MOVIE_SQL = """
+EXACT_DISTINCT_RATERS_PER_MOVIE_SQL = """
 SELECT movieId, count(DISTINCT userId) AS n_raters, count(*) AS n_rows
 FROM ratings WHERE movieId IS NOT NULL AND movieId <> ''
 GROUP BY movieId"""

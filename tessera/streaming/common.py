@@ -67,6 +67,6 @@ def run_append(stream: DataFrame, out: str, checkpoint: str, output_mode: str =
     run_until_caught_up(query)
 
 
-def read_partials(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+def read_partials(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
     """All partial aggregates written so far (empty before the first batch)."""
     return spark.read.schema(schema).parquet(out)

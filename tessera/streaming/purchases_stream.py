@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.plans.purchases import clean_log, load_rules
 from tessera.session import use_utc
@@ -26,7 +25,7 @@ WITH clean AS (
 SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n, sum(price) AS revenue, count(DISTINCT user_id) AS buyers
 FROM clean WHERE ok = 1 AND ts IS NOT NULL GROUP BY date_trunc('hour', ts)"""
 
-_HOURLY_PARTIAL = StructType.fromDDL("hour_start timestamp, user_id string, n bigint, revenue double, priced bigint, batch_id string")
+_HOURLY_PARTIAL = "hour_start timestamp, user_id string, n bigint, revenue double, priced bigint, batch_id string"
 
 
 def clean_purchases_stream(spark: SparkSession, landing: str, root: str, rules=None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.operators.analytics import mean_of, rating_totals
 from tessera.plans.ratings import joinable, type_ratings
@@ -26,10 +25,8 @@ SELECT CAST(ts AS DATE) AS day, movieId, count(*) AS n, avg(rating) AS avg_ratin
 FROM typed WHERE ts IS NOT NULL AND movieId IS NOT NULL AND movieId <> ''
 GROUP BY CAST(ts AS DATE), movieId"""
 
-_MOVIE_PARTIAL = StructType.fromDDL("movieId string, n_rows bigint, n_timed bigint, n_rated bigint, sum_rating double, batch_id string")
-_DAILY_PARTIAL = StructType.fromDDL(
-    "day date, movieId string, n_rows bigint, n_timed bigint, n_rated bigint, sum_rating double, batch_id string"
-)
+_MOVIE_PARTIAL = "movieId string, n_rows bigint, n_timed bigint, n_rated bigint, sum_rating double, batch_id string"
+_DAILY_PARTIAL = "day date, movieId string, n_rows bigint, n_timed bigint, n_rated bigint, sum_rating double, batch_id string"
 
 
 def _movie_partials(batch: DataFrame) -> DataFrame:
