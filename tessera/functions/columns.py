@@ -32,9 +32,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around values: space, tab, line breaks, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c: Column | str) -> Column:
@@ -71,12 +75,18 @@ def as_timestamp(c: Column | str) -> Column:
     dates and times (``2021-02-30``, ``25:00:00``) and other shapes give NULL.
     """
     s = strip_ws(c)
-    date_part = F.regexp_extract(s, DATE_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(s, DATE_TIME_PATTERN, 3)
-    text = F.concat(date_part, F.lit(" "), F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part))
+    text = F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(F.translate(s, "T", " "))
     return F.when(s.rlike(DATE_TIME_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+def epoch_seconds(c: Column | str) -> Column:
+    """Whole epoch seconds of plain decimal text (fraction dropped, toward zero), else NULL."""
+    s = strip_ws(c)
+    whole = F.substring_index(s, ".", 1)
+    seconds = F.coalesce(whole.try_cast("bigint"), F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")))
+    return F.when(s.rlike(DECIMAL_PATTERN), seconds)
+
+
 def epoch_to_timestamp(c: Column | str) -> Column:
     """Epoch-second text to a timestamp instant; the fraction is dropped.
 
@@ -84,22 +94,8 @@ def epoch_to_timestamp(c: Column | str) -> Column:
     anything else, or a value too large for a timestamp, gives NULL.  The
     result does not depend on the session time zone.
     """
-    s = strip_ws(c)
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(digits == "", F.lit("0")).otherwise(digits)
-    seconds = F.concat(sign, whole).try_cast("bigint")
-    ok = s.rlike(DECIMAL_PATTERN) & (F.length(whole) <= _MAX_EPOCH_DIGITS)
-    return F.when(ok, F.timestamp_seconds(seconds))
-
-
-def epoch_seconds(c: Column | str) -> Column:
-    """Whole epoch seconds of decimal text (fraction dropped), else NULL."""
-    s = strip_ws(c)
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(digits == "", F.lit("0")).otherwise(digits)
-    return F.when(s.rlike(DECIMAL_PATTERN), F.concat(sign, whole).try_cast("bigint"))
+    seconds = epoch_seconds(c)
+    return F.when(F.abs(seconds) < F.lit(10**_MAX_EPOCH_DIGITS), F.timestamp_seconds(seconds))
 
 
 def split_field(c: Column | str, sep: str, i: int) -> Column:

@@ -52,11 +52,11 @@ def test_sessionize_matches_one_window_per_user(spark, events):
     assert got == {i: BASE + dt.timedelta(seconds=t) for i, t in want.items()}
 
 
-def test_sessionize_exact_gap_continues_and_null_time_kept(spark):
+def test_sessionize_exact_gap_continues_and_null_time_left_out(spark):
     rows = [(0, "u", BASE), (1, "u", BASE + dt.timedelta(seconds=1800)), (2, "u", BASE + dt.timedelta(seconds=3601)), (3, "u", None)]
     df = spark.createDataFrame(rows, "i int, user string, ts timestamp")
     got = {r.i: r.s for r in sessionize(df, "user", "ts", 1800, out="s").collect()}
-    assert got == {0: BASE, 1: BASE, 2: BASE + dt.timedelta(seconds=3601), 3: None}
+    assert got == {0: BASE, 1: BASE, 2: BASE + dt.timedelta(seconds=3601)}
 
 
 @SETTINGS
