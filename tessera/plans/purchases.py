@@ -21,6 +21,7 @@ from tessera.functions.columns import as_timestamp
 from tessera.functions.text import fold_value
 from tessera.operators.analytics import top_k
 from tessera.operators.cleaning import RepairRules
+from tessera.operators.pairs import item_pairs
 from tessera.operators.sessions import sessionize
 from tessera.session import use_utc, work_path
 from tessera.sources.csv import read_csv, write_csv
@@ -303,26 +304,31 @@ def price_outliers(spark: SparkSession, folder: str, factor: float = 100.0) -> D
 def items_bought_together(spark: SparkSession, folder: str, k: int = 50, small_basket: int = 100) -> DataFrame:
     """The k item pairs found together in the most baskets (buyer and UTC day).
 
-    Exact, with pruning: pair counts from baskets of at most ``small_basket``
-    items give a lower bound ``L`` on the k-th largest true count; a pair
-    reaching it needs both items in at least ``L`` baskets, so the exact
-    count runs only over baskets restricted to such items.
+    Pairs are enumerated with big baskets split into blocks (one task per
+    block pair).  When some basket holds more than ``small_basket`` items,
+    the count is pruned first, exactly: pair counts from the small baskets
+    give a lower bound ``L`` on the k-th largest true count, and a pair
+    reaching it needs both items in at least ``L`` baskets, so the final
+    count runs over baskets restricted to such items.
     """
     clean = timed(spark, folder).where(F.col("user_id") != "00000000")
     baskets = clean.select("user_id", F.to_date("timestamp").alias("day"), "item_id").distinct()
-    sized = baskets.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("user_id", "day")))
+    order = [F.col("baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
 
     def pair_counts(b: DataFrame) -> DataFrame:
-        left = b.select("user_id", "day", F.col("item_id").alias("item_a"))
-        right = b.select("user_id", "day", F.col("item_id").alias("item_b"))
-        pairs = left.join(right, ["user_id", "day"]).where(F.col("item_a") < F.col("item_b"))
+        pairs = item_pairs(b, ["user_id", "day"], "item_id")
         return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
 
-    small = pair_counts(sized.where(F.col("_size") <= small_basket).select("user_id", "day", "item_id"))
-    bound_rows = small.orderBy(F.col("baskets").desc()).limit(k).agg(F.min("baskets"), F.count(F.lit(1))).first()
+    sizes = baskets.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= small_basket:
+        return top_k(pair_counts(baskets), order, k)
+
+    small_keys = sizes.where(F.col("_n") <= small_basket).select("user_id", "day")
+    small = pair_counts(baskets.join(small_keys, ["user_id", "day"], "left_semi"))
+    bound_rows = small.orderBy(*order).limit(k).agg(F.min("baskets"), F.count(F.lit(1))).first()
     low = int(bound_rows[0]) if bound_rows[1] == k else 1
     support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= low)
     frequent = baskets.join(support.select("item_id"), "item_id", "left_semi")
     exact = pair_counts(frequent).where(F.col("baskets") >= low)
-    return top_k(exact, [F.col("baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()], k)
-
+    return top_k(exact, order, k)
