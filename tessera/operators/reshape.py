@@ -83,8 +83,12 @@ def wide_to_long(
     """
     cols = list(value_cols) if value_cols is not None else [c for c in df.columns if c not in ids]
     vtype = value_type or dict(df.dtypes)[cols[0]]
-    cells = F.array(*[F.struct(F.lit(c).alias("n"), F.col(c).cast(vtype).alias("v")) for c in cols])
-    exploded = df.select(*ids, F.posexplode(cells).alias("_p", "_cell"))
+    # One SQL expression for the whole array: a wide row may have hundreds of
+    # value columns, and one Column call per cell costs a driver round trip.
+    items = ", ".join(
+        "named_struct('n', '{}', 'v', CAST(`{}` AS {}))".format(c.replace("'", "''"), c.replace("`", "``"), vtype) for c in cols
+    )
+    exploded = df.select(*ids, F.posexplode(F.expr(f"array({items})")).alias("_p", "_cell"))
     out = [*ids]
     if pos_col:
         out.append(F.col("_p").cast("bigint").alias(pos_col))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tessera.plans import ratings as rating_jobs
 from tessera.plans import series as series_jobs
 from tessera.session import use_utc, work_path
-from tessera.sources.csv import read_csv, write_csv, write_single_csv
-from tessera.sources.jdbc import read_partitioned, write_partitioned
+from tessera.sources.csv import read_csv, read_csv_inferred, write_csv, write_single_csv
+from tessera.sources.jdbc import read_jdbc, read_partitioned, stage_indexed, write_partitioned
 from tessera.sources.tables import read_text_table
 from tessera.sources.urls import read_csv_urls
 
@@ -90,3 +90,28 @@ def wide_series_from_urls(spark: SparkSession, sources: dict[str, str], schema)
     day).  Adds ``measure`` and the row's file position ``pos``.
     """
     return read_csv_urls(spark, sources, schema)
+
+
+NUMBERED_MOVIES_STAGE_SQL = "SELECT CAST(row_number() OVER (ORDER BY movieId) - 1 AS BIGINT) AS index, movieId, title, genres FROM movies"
+
+
+def purchases_csv_inferred(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the raw purchase log as CSV and read it back with inferred column types."""
+    target = target or work_path(spark, "purchases_csv")
+    write_csv(read_text_table(spark, folder, "purchases"), target)
+    return read_csv_inferred(spark, target)
+
+
+def numbered_movies_stage(
+    spark: SparkSession, folder: str, url: str = LOCAL_DATABASE, props: dict | None = None, table: str = "movies_stage", ranges: int = 4
+) -> DataFrame:
+    """Replace a staging table with the catalogue and a leading 0-based ``index`` in movieId order.
+
+    Reads the table back in ``ranges`` parallel ranges of the index.
+    """
+    props = props or LOCAL_DATABASE_PROPS
+    movies = read_text_table(spark, folder, "movies")
+    stage_indexed(movies, url, table, props, ["movieId"])
+    n = movies.count()
+    back = read_jdbc(spark, url, table, props, column="index", lower=0, upper=max(n, 1), partitions=ranges)
+    return back.select(F.col("index").cast("bigint").alias("index"), "movieId", "title", "genres")
