@@ -25,7 +25,7 @@ from tessera.operators.pairs import item_pairs
 from tessera.operators.sessions import sessionize
 from tessera.session import use_utc, work_path
 from tessera.sources.csv import read_csv, write_csv
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 # The purchase log's repair rules: exact, case-sensitive replacements, and
 # the id given to rows without a buyer.
@@ -165,7 +165,7 @@ def clean_log(raw: DataFrame, rules: RepairRules | None = None) -> DataFrame:
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return clean_log(read_table(spark, folder, "purchases"))
+    return clean_log(spread(read_table(spark, folder, "purchases")))
 
 
 def clean_purchases(spark: SparkSession, folder: str, out: str | None = None, rules: dict | str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ from tessera.operators.sessions import sessionize
 import hashlib
 
 from tessera.session import use_utc, work_path
-from tessera.sources.tables import read_table, read_text_table
+from tessera.sources.tables import read_table, read_text_table, spread
 
 # --------------------------------------------------------------------------
 # DuckDB statements of the results, shared pieces first.
@@ -249,7 +249,7 @@ def type_ratings(raw: DataFrame) -> DataFrame:
 
 def typed_ratings(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return type_ratings(read_text_table(spark, folder, "ratings"))
+    return type_ratings(spread(read_text_table(spark, folder, "ratings")))
 
 
 def movies_table(spark: SparkSession, folder: str) -> DataFrame:
