@@ -22,6 +22,7 @@ from tessera.functions.text import fold_value
 from tessera.operators.analytics import top_k
 from tessera.operators.cleaning import RepairRules
 from tessera.operators.pairs import item_pairs
+from tessera.operators.quantiles import exact_median
 from tessera.operators.sessions import sessionize
 from tessera.session import use_utc, work_path
 from tessera.sources.csv import read_csv, write_csv
@@ -291,12 +292,12 @@ def buyer_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) ->
 def price_outliers(spark: SparkSession, folder: str, factor: float = 100.0) -> DataFrame:
     """Rows priced at or below 0, or over ``factor`` times the item's median positive price.
 
-    The exact median is a mergeable aggregate (value counts per item), so a
-    busy item is combined map-side rather than collected into one task.
+    The exact median comes from range-partitioned value counts, so a busy
+    item's prices are spread over several tasks instead of one.
     """
     raw = read_table(spark, folder, "purchases").where(F.col("price").isNotNull())
-    med = raw.groupBy("item_id").agg(F.percentile(F.when(F.col("price") > 0, F.col("price")), 0.5).alias("med"))
-    joined = raw.join(med.where(F.col("med").isNotNull()), "item_id")
+    med = exact_median(raw, "item_id", F.when(F.col("price") > 0, F.col("price")), out="med")
+    joined = raw.join(med, "item_id")
     flagged = joined.where((F.col("price") <= 0) | (F.col("price") > F.col("med") * factor))
     return flagged.select("timestamp", "user_id", "item_id", "price", "med")
 

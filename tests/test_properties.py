@@ -110,3 +110,21 @@ def test_file_position_spans_files(spark, tmp_dir):
     assert len(scan.inputFiles()) == 4
     got = with_file_position(scan, "pos").collect()
     assert all(r.pos == r.v for r in got) and len(got) == 100
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.one_of(st.none(), st.integers(-5, 40))), min_size=1, max_size=80))
+def test_exact_median_both_plans(spark, rows):
+    import statistics
+
+    from tessera.operators.quantiles import exact_median
+
+    df = spark.createDataFrame(rows, "k string, v int")
+    want = {}
+    for k, v in rows:
+        if v is not None:
+            want.setdefault(k, []).append(v)
+    want = {k: float(statistics.median(vs)) for k, vs in want.items()}
+    for limit in (10**6, 0):
+        got = {r.k: r.median for r in exact_median(df, "k", "v", partitions=5, max_distinct=limit).collect()}
+        assert got == want
