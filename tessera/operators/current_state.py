@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _LOG_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("version", LongType(), False)])
