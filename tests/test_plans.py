@@ -3,6 +3,7 @@
 import os
 
 from tessera.plans import purchases, ratings, series
+from tessera.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -18,7 +19,8 @@ def test_top_titles_use_top_k_and_prune_columns(spark, data_root):
 
 
 def test_cleaning_is_one_projection(spark, data_root):
-    df = purchases.cleaned(spark, os.path.join(data_root, "sf0.01"))
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "purchases")
+    df = purchases.clean_log(raw)
     text = plan(df)
     assert "Exchange" not in text
     assert "EvalPython" not in text
