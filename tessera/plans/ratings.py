@@ -693,15 +693,24 @@ def mergeable_ratings(typed: DataFrame) -> DataFrame:
     return joinable(typed).where(F.col("timestamp").isNotNull())
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A content hash of a frame (row count and an order-free sum of row hashes)."""
+    row = df.select(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}-{row['h']}"
+
+
 def latest_rating_per_user_movie(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Upsert the ratings into the current-state table and return it.
 
-    The whole table is merged as one batch, identified by its source; a
+    The whole table is merged as one batch, identified by its content; a
     repeated call finds the batch in the log and leaves the table unchanged.
+    Without an explicit ``state`` path, the table lives in a folder named by
+    the input's content, so different inputs never share state.
     """
     use_utc(spark)
-    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    state = state or work_path(spark, "latest_ratings", tag)
-    table = latest_ratings_table(spark, state)
-    table.merge(mergeable_ratings(typed_ratings(spark, folder)), f"{folder}/ratings")
+    batch = mergeable_ratings(typed_ratings(spark, folder))
+    batch_id = f"ratings-{fingerprint(read_text_table(spark, folder, 'ratings'))}"
+    tag = hashlib.sha1(f"{folder}|{batch_id}".encode("utf-8")).hexdigest()[:16]
+    table = latest_ratings_table(spark, state or work_path(spark, "latest_ratings", tag))
+    table.merge(batch, batch_id)
     return table.read()

@@ -21,11 +21,16 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def build_session(master: str = "local[*]", app: str = "tessera", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution on."""
+def build_session(master: str | None = "local[*]", app: str = "tessera", **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution on.
+
+    ``master=None`` leaves the master to the launcher (e.g. spark-submit).
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
