@@ -44,15 +44,19 @@ def build_session(master: str | None = "local[*]", app: str = "tessera", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage, set by the deployment.  When
-    the session has none (a local run or a test), a fresh local folder is
-    created and registered so that ``DataFrame.checkpoint`` also works.
+    On a cluster this must be shared storage, set by the deployment; a job
+    refuses to run without it rather than write to one machine's disk.  In
+    local mode (a single machine, as in tests) an unset folder is replaced
+    by a fresh temporary one, registered so that ``DataFrame.checkpoint``
+    also works.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="tessera-")
     spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
