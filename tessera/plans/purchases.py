@@ -180,24 +180,29 @@ def clean_purchases(spark: SparkSession, folder: str, out: str | None = None, ru
     return read_csv(spark, out, CLEAN_SCHEMA)
 
 
-def purchase_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows each cleaning rule changed, and their share of all rows."""
+def purchase_repair_audit(spark: SparkSession, folder: str, rules: dict | str | None = None) -> DataFrame:
+    """How many rows each cleaning rule changed, and their share of all rows.
+
+    Five rules, always reported: unreadable and missing times, corrected
+    countries, corrected buyer ids and defaulted (missing) buyer ids.
+    """
     use_utc(spark)
     raw = read_table(spark, folder, "purchases")
-    rules = load_rules()
-    country = rules.columns["Country"]
+    loaded = load_rules(rules)
+    country, user = loaded.columns["Country"], loaded.columns["user_id"]
     unparsed = F.col("timestamp").isNotNull() & as_timestamp("timestamp").isNull()
+    fixed_id = F.col("user_id").isin(list(user.replace)) if user.replace else F.lit(False)
 
     def n(cond):
-        return F.count(F.when(cond, 1))
+        return F.count(F.when(F.coalesce(cond, F.lit(False)), 1))
 
     counts = raw.agg(
         F.count(F.lit(1)).alias("_total"),
         n(unparsed).alias("timestamp_unparsed"),
         n(F.col("timestamp").isNull()).alias("timestamp_null"),
         n(country.changes("Country")).alias("country_fixed"),
-        n(F.coalesce(F.col("user_id") == F.lit("ca86d17200"), F.lit(False))).alias("user_id_fixed"),
-        n(F.col("user_id").isNull()).alias("user_id_defaulted"),
+        n(fixed_id).alias("user_id_fixed"),
+        n(F.col("user_id").isNull() if user.null_default is not None else F.lit(False)).alias("user_id_defaulted"),
     )
     names = ["timestamp_unparsed", "timestamp_null", "country_fixed", "user_id_fixed", "user_id_defaulted"]
     long = counts.unpivot("_total", names, "rule", "n")
