@@ -139,6 +139,13 @@ GROUP BY a.item_id, b.item_id
 ORDER BY baskets DESC, item_a, item_b
 LIMIT 50"""
 
+PURCHASE_REPEAT_BUYERS_SQL = "WITH " + CLEAN_CTE + """,
+days AS (SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS day FROM clean WHERE timestamp IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id)
+SELECT d.day, count(*) AS buyers, count(*) FILTER (WHERE d.day = f.first_day) AS new_buyers,
+       count(*) FILTER (WHERE d.day > f.first_day) AS returning_buyers
+FROM days d JOIN firsts f USING (user_id) GROUP BY d.day"""
+
 # --------------------------------------------------------------------------
 # Cleaning.
 
@@ -264,6 +271,23 @@ def item_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def purchase_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: buyers, first-time buyers and buyers who bought on an earlier day.
+
+    Buyers are cleaned ids ('00000000' counts as one buyer).  One row per
+    (buyer, day) is kept, so even the busiest buyer adds at most one row per
+    day; the first day per buyer is a second, smaller aggregation.
+    """
+    days = timed(spark, folder).select("user_id", F.to_date("timestamp").alias("day")).distinct()
+    firsts = days.groupBy("user_id").agg(F.min("day").alias("_first"))
+    joined = days.join(firsts, "user_id")
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("day") == F.col("_first"), 1)).alias("new_buyers"),
+        F.count(F.when(F.col("day") > F.col("_first"), 1)).alias("returning_buyers"),
+    )
+
+
 def top_buyers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k buyers with the highest total spend (ties by user_id)."""
     spend = cleaned(spark, folder).groupBy("user_id").agg(F.sum("price").alias("spend"), F.count(F.lit(1)).alias("n"))

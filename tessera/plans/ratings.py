@@ -223,6 +223,14 @@ prior AS (SELECT *, max(timestamp) OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PREC
 SELECT userId, movieId, rating, timestamp, CAST(epoch(pm) - epoch(timestamp) AS BIGINT) AS lateness_seconds
 FROM prior WHERE timestamp IS NOT NULL AND epoch(pm) - epoch(timestamp) > 86400"""
 
+RATING_RETENTION_SQL = "WITH " + TYPED_RATINGS_CTE + """,
+raters AS (SELECT userId, min(timestamp) AS first_ts, max(timestamp) AS last_ts FROM typed WHERE timestamp IS NOT NULL GROUP BY userId)
+SELECT CAST(date_trunc('month', first_ts) AS DATE) AS cohort, count(*) AS n_raters,
+       avg(CASE WHEN last_ts >= first_ts + INTERVAL 30 DAYS THEN 1.0 ELSE 0.0 END) AS share_30d,
+       avg(CASE WHEN last_ts >= first_ts + INTERVAL 90 DAYS THEN 1.0 ELSE 0.0 END) AS share_90d,
+       avg(CASE WHEN last_ts >= first_ts + INTERVAL 365 DAYS THEN 1.0 ELSE 0.0 END) AS share_365d
+FROM raters GROUP BY date_trunc('month', first_ts)"""
+
 LATEST_RATING_PER_USER_MOVIE_SQL = "WITH " + TYPED_RATINGS_CTE + """
 SELECT userId, movieId, rating, timestamp, count(*) OVER (PARTITION BY userId, movieId) AS n_versions
 FROM typed WHERE movieId IS NOT NULL AND movieId <> '' AND timestamp IS NOT NULL
@@ -492,6 +500,24 @@ def user_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_retention(spark: SparkSession, folder: str, horizons: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """Share of raters still rating 30, 90 and 365 days after their first rating, per first-rating month.
+
+    A rater counts as retained at a horizon when any of their timed ratings
+    is at least that many days after their first one.  Two aggregations:
+    first and last time per rater, then shares per cohort month.
+    """
+    ratings = typed_ratings(spark, folder).where(F.col("timestamp").isNotNull())
+    raters = ratings.groupBy("userId").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    kept = {
+        f"share_{h}d": F.avg(F.when(F.col("_last") >= F.col("_first") + F.expr(f"INTERVAL {h} DAYS"), 1.0).otherwise(0.0))
+        for h in horizons
+    }
+    return raters.groupBy(F.trunc(F.to_date("_first"), "month").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("n_raters"), *[c.alias(name) for name, c in kept.items()]
+    )
+
+
 # --------------------------------------------------------------------------
 # Catalogue checks.
 
