@@ -153,6 +153,26 @@ stats AS (
 )
 SELECT index, Province_and_State, Country, Date, Confirm_today, baseline_mean, baseline_sd
 FROM stats WHERE Confirm_today IS NOT NULL AND nb >= 14 AND Confirm_today > baseline_mean + 3 * baseline_sd AND Confirm_today > 0"""
+SERIES_REPORTING_LAG_SQL = "WITH " + STAGED_CTE + """,
+marked AS (
+  SELECT *, max(Confirmed) OVER (PARTITION BY Province_and_State, Country ORDER BY Date, index
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM typed WHERE Confirmed IS NOT NULL
+),
+flagged AS (SELECT *, coalesce(Confirmed < mark, false) AS in_dip FROM marked),
+starts AS (
+  SELECT *, CASE WHEN in_dip AND NOT coalesce(lag(in_dip) OVER (PARTITION BY Province_and_State, Country ORDER BY Date, index), false)
+                 THEN 1 ELSE 0 END AS opens
+  FROM flagged
+),
+runs AS (
+  SELECT *, sum(opens) OVER (w ROWS UNBOUNDED PRECEDING) AS run,
+         min(CASE WHEN NOT in_dip THEN Date END) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ok
+  FROM starts WINDOW w AS (PARTITION BY Province_and_State, Country ORDER BY Date, index)
+)
+SELECT Province_and_State, Country, min(Date) AS dip_start, CAST(min(Confirmed) AS INTEGER) AS low, CAST(max(mark) AS INTEGER) AS mark,
+       min(next_ok) AS recovered, CAST(date_diff('day', min(Date), min(next_ok)) AS INTEGER) AS days_to_recover
+FROM runs WHERE in_dip GROUP BY Province_and_State, Country, run"""
 MEASURE_ALIGNMENT_CHECK_SQL = """
 WITH c AS (SELECT (row_number() OVER ()) - 1 AS pos, Province_State, Country_Region FROM confirmed_wide),
 d AS (SELECT (row_number() OVER ()) - 1 AS pos, Province_State, Country_Region FROM deaths_wide),
@@ -412,6 +432,42 @@ def negative_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return long.where(F.col("drop") < 0)
 
 
+def series_reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Dips in each location's running total and the days until it recovers.
+
+    A dip starts on a day whose confirmed total is below the highest earlier
+    total of the location (its mark) and lasts while totals stay below the
+    mark; it ends on the first later day reaching the mark (NULL if none).
+    Days without a total are skipped.  Windows run per location, so each
+    holds one location's days.
+    """
+    typed = typed_series(spark, folder).where(F.col("Confirmed").isNotNull())
+    w = Window.partitionBy(*SERIES_KEY).orderBy("Date", "index")
+    marked = typed.withColumn("_mark", F.max("Confirmed").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    flagged = marked.withColumn("_dip", F.coalesce(F.col("Confirmed") < F.col("_mark"), F.lit(False)))
+    starts = F.col("_dip") & ~F.coalesce(F.lag("_dip").over(w), F.lit(False))
+    runs = flagged.withColumns(
+        {
+            "_run": F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_next_ok": F.min(F.when(~F.col("_dip"), F.col("Date"))).over(w.rowsBetween(1, Window.unboundedFollowing)),
+        }
+    )
+    dips = runs.where(F.col("_dip")).groupBy(*SERIES_KEY, "_run").agg(
+        F.min("Date").alias("dip_start"),
+        F.min("Confirmed").alias("low"),
+        F.max("_mark").alias("mark"),
+        F.min("_next_ok").alias("recovered"),
+    )
+    return dips.select(
+        *SERIES_KEY,
+        "dip_start",
+        F.col("low").cast("int").alias("low"),
+        F.col("mark").cast("int").alias("mark"),
+        "recovered",
+        F.datediff(F.to_date("recovered"), F.to_date("dip_start")).cast("int").alias("days_to_recover"),
+    )
+
+
 def first_case_dates(spark: SparkSession, folder: str) -> DataFrame:
     """First day with cases and first day with deaths of each location."""
     typed = typed_series(spark, folder)
