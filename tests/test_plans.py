@@ -36,3 +36,28 @@ def test_series_windows_are_partitioned_by_location(spark, data_root):
 def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
     df = ratings.top_movies_per_genre(spark, os.path.join(data_root, "sf0.01"))
     assert "WindowGroupLimit" in df._jdf.queryExecution().toString()
+
+
+def test_no_job_funnels_rows_into_one_partition(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    jobs = [
+        ratings.title_rating_summary,
+        ratings.user_rating_profile,
+        ratings.rating_sessions,
+        ratings.ratings_late_arrivals,
+        ratings.movie_monthly_running_counts,
+        ratings.genre_rating_summary,
+        purchases.buyer_sessions,
+        purchases.daily_revenue_by_country,
+        purchases.distinct_clean_purchases,
+        series.all_daily_increments,
+        series.seven_day_average,
+        series.increment_anomalies,
+        series.weekly_growth_rate,
+    ]
+    for job in jobs:
+        lines = job(spark, folder)._jdf.queryExecution().executedPlan().toString().split("\n")
+        for i, line in enumerate(lines):
+            if "SinglePartition" in line:
+                # Only a global count's partial results may meet in one partition.
+                assert i + 1 < len(lines) and "partial_" in lines[i + 1], (job.__name__, line)
