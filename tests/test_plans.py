@@ -50,6 +50,8 @@ def test_no_job_funnels_rows_into_one_partition(spark, data_root):
         purchases.buyer_sessions,
         purchases.daily_revenue_by_country,
         purchases.distinct_clean_purchases,
+        purchases.items_bought_together,
+        purchases.price_outliers,
         series.all_daily_increments,
         series.seven_day_average,
         series.increment_anomalies,
