@@ -83,3 +83,9 @@ def test_increment_percentiles_are_close_in_rank(spark, data_root):
             v = getattr(got[country], name)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_basket_pairs_pruned_path_is_exact(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = purchases.items_bought_together(spark, folder, small_basket=5).collect()
+    assert not oracle.diff(got, oracle.duck_rows(folder, purchases.ITEMS_BOUGHT_TOGETHER_SQL)[1])
