@@ -3,7 +3,8 @@
     python -m tessera JOB FOLDER [--out PATH] [--master local[8]] [--show N]
 
 FOLDER holds the input parquet tables.  The job's result is written to
-``--out`` as parquet (replacing it) or, without ``--out``, shown.
+``--out`` as parquet (replacing it) or, without ``--out``, shown.  Without
+``--master`` the launcher (e.g. spark-submit) chooses where to run.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from tessera.session import build_session
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = available[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

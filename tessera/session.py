@@ -58,13 +58,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="tessera-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path below the shared folder, e.g. for a job's exports."""
+    """A path below the shared folder that every call gives again."""
     return "/".join([checkpoint_root(spark), "tessera", *parts])
 
 

@@ -29,7 +29,7 @@ def test_csv_round_trip_is_exact_and_overwrites(spark, tmp_dir):
     target = os.path.join(tmp_dir, "movies")
     write_csv(df, target)
     write_csv(df, target)
-    back = read_csv(spark, target, SCHEMA)
+    back = read_csv(spark, target, SCHEMA, multi_line=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
 
 
