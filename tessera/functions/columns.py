@@ -24,8 +24,8 @@ DATE_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2}:[0-9]
 # A month/day/two-digit-year label such as 3/1/20 or 03/01/20.
 SHORT_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 
-# Epoch seconds with more digits than this cannot be a timestamp Spark holds.
-_MAX_EPOCH_DIGITS = 12
+# The greatest epoch second that a timestamp (microseconds in 64 bits) holds.
+_MAX_EPOCH_SECOND = (2**63 - 1) // 10**6
 
 
 def _col(c: Column | str) -> Column:
@@ -47,9 +47,11 @@ def is_decimal_text(c: Column | str) -> Column:
 
 
 def as_double(c: Column | str) -> Column:
-    """Text to double; anything but a plain decimal number gives NULL."""
+    """Text to double; anything but a plain decimal number gives NULL, as
+    does a number too large for a double."""
     s = strip_ws(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def as_int(c: Column | str) -> Column:
@@ -95,7 +97,7 @@ def epoch_to_timestamp(c: Column | str) -> Column:
     result does not depend on the session time zone.
     """
     seconds = epoch_seconds(c)
-    return F.when(F.abs(seconds) < F.lit(10**_MAX_EPOCH_DIGITS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-_MAX_EPOCH_SECOND, _MAX_EPOCH_SECOND), F.timestamp_seconds(seconds))
 
 
 def split_field(c: Column | str, sep: str, i: int) -> Column:

@@ -13,20 +13,14 @@ Neither moves all rows into one partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# A per-file or per-partition offsets table is broadcast only below this many
-# rows; it has one row per file (or partition), so the check is on its size.
-MAX_BROADCAST_OFFSETS = 200_000
-
-
-def _offsets_join(df: DataFrame, offsets: DataFrame, key: str, n_keys: int) -> DataFrame:
-    if n_keys <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
-    return df.join(offsets, key, "left")
+from tessera.session import fresh_path
 
 
 def with_file_position(scan: DataFrame, name: str = "pos") -> DataFrame:
@@ -44,7 +38,7 @@ def with_file_position(scan: DataFrame, name: str = "pos") -> DataFrame:
     # One row per file: a single-partition window over it is cheap.
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = _offsets_join(base, offsets, "_file", len(files))
+    out = base.join(offsets, "_file", "left")
     return out.withColumn(name, F.col("_offset") + F.col("_row")).drop("_file", "_row", "_offset")
 
 
@@ -53,15 +47,20 @@ def add_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str = "
 
     The sort key must be unique for the numbering to be deterministic.  Rows
     are range-partitioned on the key; each partition numbers its own rows and
-    adds the row count of all earlier partitions.
+    adds the row count of all earlier partitions.  The sorted rows are stored
+    first: range bounds come from a sample, so a second run of the same plan
+    (for the counts) could cut the rows elsewhere.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    path = fresh_path(df.sparkSession, "row_index")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = _offsets_join(tagged, offsets, "_pid", n)
+    out = tagged.join(offsets, "_pid", "left")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return out.withColumn(name, F.col("_offset") + local).drop("_pid", "_mid", "_offset")
 
@@ -96,5 +95,10 @@ def wide_to_long(
 
 
 def align_measures(left: DataFrame, right: DataFrame, measure: str, on: Sequence[str]) -> DataFrame:
-    """Attach a second measure to ``left`` by key, keeping every left row."""
-    return left.join(right.select(*on, measure), list(on), "left")
+    """Attach a second measure to ``left`` by key, keeping every left row.
+
+    NULL counts as a key value: a country-level row has no province.
+    """
+    keyed = right.select(*[F.col(k).alias(f"_on_{k}") for k in on], measure)
+    same = reduce(and_, [left[k].eqNullSafe(keyed[f"_on_{k}"]) for k in on])
+    return left.join(keyed, same, "left").drop(*[f"_on_{k}" for k in on])

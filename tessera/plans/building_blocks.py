@@ -51,7 +51,7 @@ WITH c AS (SELECT Province_State, Country_Region, label, v AS Confirmed
 d AS (SELECT Province_State, Country_Region, label, v AS Death
       FROM deaths_wide UNPIVOT INCLUDE NULLS (v FOR label IN (COLUMNS('^d_'))))
 SELECT c.Province_State, c.Country_Region, c.label, c.Confirmed, d.Death
-FROM c LEFT JOIN d ON c.Province_State = d.Province_State AND c.Country_Region = d.Country_Region AND c.label = d.label"""
+FROM c LEFT JOIN d ON c.Province_State IS NOT DISTINCT FROM d.Province_State AND c.Country_Region = d.Country_Region AND c.label = d.label"""
 MOVIE_RATING_STATS_SQL = rating_jobs.LOAD_RATINGS_SQL.replace(
     "SELECT userId, movieId, rating, timestamp FROM typed",
     "SELECT movieId, count(*) AS n_rows, count(timestamp) AS n_timed, avg(rating) AS avg_rating FROM typed GROUP BY movieId",

@@ -8,14 +8,19 @@ the same input leaves the same files.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans import purchases as purchase_jobs
 from tessera.plans import ratings as rating_jobs
 from tessera.plans import series as series_jobs
-from tessera.session import use_utc, work_path
+from tessera.session import fresh_path, use_utc
 from tessera.sources.csv import read_csv, read_csv_inferred, write_csv, write_single_csv
 from tessera.sources.jdbc import read_jdbc, read_partitioned, stage_indexed, write_partitioned
+from tessera.sources.landing import land_csv
 from tessera.sources.tables import read_text_table
 from tessera.sources.urls import read_csv_urls
 
@@ -33,9 +38,9 @@ MOVIES_CSV_ROUNDTRIP_SQL = "SELECT movieId, title, genres FROM movies"
 
 def movies_csv_roundtrip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the movie catalogue as CSV with a header (replacing the folder) and read it back as text."""
-    target = target or work_path(spark, "movies_csv")
+    target = target or fresh_path(spark, "movies_csv")
     write_csv(read_text_table(spark, folder, "movies"), target)
-    return read_csv(spark, target, MOVIES_SCHEMA)
+    return read_csv(spark, target, MOVIES_SCHEMA, multi_line=True)
 
 
 def ratings_store_roundtrip(
@@ -58,7 +63,7 @@ def ratings_report(spark: SparkSession, folder: str, out: str | None = None, k:
     any earlier report.  Returns the report as read back.
     """
     use_utc(spark)
-    root = out or work_path(spark, "ratings_report")
+    root = out or fresh_path(spark, "ratings_report")
     movies_path, ratings_path = rating_jobs.store_tables(
         rating_jobs.movies_table(spark, folder), rating_jobs.typed_ratings(spark, folder), f"{root}/tables"
     )
@@ -74,7 +79,7 @@ def series_report(spark: SparkSession, folder: str, country: str = "Thailand", o
     global export read back with its declared schema.  Returns the country
     export as read back.
     """
-    root = out or work_path(spark, "series_report")
+    root = out or fresh_path(spark, "series_report")
     staged = series_jobs.stage_series(spark, folder, f"{root}/staged")
     write_csv(series_jobs.type_staged(staged), f"{root}/global")
     typed = read_csv(spark, f"{root}/global", series_jobs.TYPED_SCHEMA)
@@ -97,7 +102,7 @@ NUMBERED_MOVIES_STAGE_SQL = "SELECT CAST(row_number() OVER (ORDER BY movieId) -
 
 def purchases_csv_inferred(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the raw purchase log as CSV and read it back with inferred column types."""
-    target = target or work_path(spark, "purchases_csv")
+    target = target or fresh_path(spark, "purchases_csv")
     write_csv(read_text_table(spark, folder, "purchases"), target)
     return read_csv_inferred(spark, target)
 
@@ -115,3 +120,33 @@ def numbered_movies_stage(
     n = movies.count()
     back = read_jdbc(spark, url, table, props, column="index", lower=0, upper=max(n, 1), partitions=ranges)
     return back.select(F.col("index").cast("bigint").alias("index"), "movieId", "title", "genres")
+
+
+def _stored_size(df: DataFrame, output: str) -> DataFrame:
+    nulls = [F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns]
+    return df.agg(F.lit(output).alias("output"), F.count(F.lit(1)).alias("n_rows"), reduce(add, nulls).alias("n_nulls"))
+
+
+def daily_run(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """The three daily jobs from raw CSV files to their stored outputs.
+
+    ``files`` holds ``<table>.csv`` with a header for movies, ratings,
+    purchases, confirmed_wide and deaths_wide.  Everything is written below
+    ``out`` and replaced by the next run.  Returns one row per output with
+    the rows and NULL cells read back from it.
+    """
+    use_utc(spark)
+    folder = f"{out.rstrip('/')}/raw"
+    land_csv(spark, files, folder)
+    report = ratings_report(spark, folder, f"{out}/ratings")
+    clean = purchase_jobs.clean_purchases(spark, folder, f"{out}/purchases")
+    country = series_jobs.country_daily_increments(spark, folder, out=f"{out}/series")
+    outputs = {
+        "movies": spark.read.parquet(f"{out}/ratings/tables/movies"),
+        "ratings": spark.read.parquet(f"{out}/ratings/tables/ratings"),
+        "most_rated_titles": report,
+        "clean_purchases": clean,
+        "type_series": read_csv(spark, f"{out}/series/global", series_jobs.TYPED_SCHEMA),
+        "country_daily_increments": country,
+    }
+    return reduce(DataFrame.unionByName, [_stored_size(df, name) for name, df in outputs.items()])

@@ -24,7 +24,7 @@ from tessera.operators.cleaning import RepairRules
 from tessera.operators.pairs import item_pairs
 from tessera.operators.quantiles import exact_median
 from tessera.operators.sessions import sessionize
-from tessera.session import use_utc, work_path
+from tessera.session import fresh_path, use_utc
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table, spread
 
@@ -182,7 +182,7 @@ def clean_purchases(spark: SparkSession, folder: str, out: str | None = None, ru
     Returns the export as read back with its declared schema.
     """
     use_utc(spark)
-    out = out or work_path(spark, "purchases", "clean")
+    out = out or fresh_path(spark, "purchases", "clean")
     write_csv(clean_log(read_table(spark, folder, "purchases"), load_rules(rules)), out)
     return read_csv(spark, out, CLEAN_SCHEMA)
 
@@ -226,7 +226,7 @@ def bad_timestamps(raw: DataFrame) -> DataFrame:
 def purchases_bad_timestamps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine rows whose time cannot be read, beside the cleaned export."""
     use_utc(spark)
-    out = out or work_path(spark, "purchases", "quarantine")
+    out = out or fresh_path(spark, "purchases", "quarantine")
     bad_timestamps(read_table(spark, folder, "purchases")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -34,7 +34,7 @@ from tessera.operators.ordering import prior_max
 from tessera.operators.sessions import sessionize
 import hashlib
 
-from tessera.session import use_utc, work_path
+from tessera.session import fresh_path, use_utc, work_path
 from tessera.sources.tables import read_table, read_text_table, spread
 
 # --------------------------------------------------------------------------
@@ -279,7 +279,7 @@ def load_ratings(spark: SparkSession, folder: str, target: str | None = None) ->
     same content.
     """
     use_utc(spark)
-    target = target or work_path(spark, "ratings_store")
+    target = target or fresh_path(spark, "ratings_store")
     _, ratings_path = store_tables(movies_table(spark, folder), typed_ratings(spark, folder), target)
     return spark.read.parquet(ratings_path)
 
@@ -590,7 +590,7 @@ def ratings_quarantine(spark: SparkSession, folder: str, target: str | None = No
     Both tables are replaced on each run; the quarantined rows are returned.
     """
     use_utc(spark)
-    target = target or work_path(spark, "ratings_validation")
+    target = target or fresh_path(spark, "ratings_validation")
     raw = read_text_table(spark, folder, "ratings")
     checked = quarantine_reasons(raw, movies_table(spark, folder))
     status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -720,8 +720,11 @@ def mergeable_ratings(typed: DataFrame) -> DataFrame:
 
 
 def fingerprint(df: DataFrame) -> str:
-    """A content hash of a frame (row count and an order-free sum of row hashes)."""
-    row = df.select(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    """A content hash of a frame (row count and an order-free sum of row hashes).
+
+    The hash function skips NULLs, so their places are hashed as well.
+    """
+    row = df.select(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns, *[df[c].isNull() for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']}-{row['h']}"
 
 

@@ -27,7 +27,7 @@ from tessera.functions.columns import parse_short_date
 from tessera.operators.analytics import top_k_per_group
 from tessera.operators.reshape import with_file_position
 from tessera.operators.timeseries import cumulative_to_delta, day_number
-from tessera.session import use_utc, work_path
+from tessera.session import fresh_path, use_utc
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table
 
@@ -306,7 +306,7 @@ def increments(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_series(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage the long table of running totals (index first), replacing the staging table."""
-    target = target or work_path(spark, "series", "staged")
+    target = target or fresh_path(spark, "series", "staged")
     staged_series(spark, folder).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -316,7 +316,7 @@ def type_series(spark: SparkSession, folder: str, export: str | None = None) ->
 
     Returns the export read back with its declared schema.
     """
-    export = export or work_path(spark, "series", "global")
+    export = export or fresh_path(spark, "series", "global")
     write_csv(typed_series(spark, folder), export)
     return read_csv(spark, export, TYPED_SCHEMA)
 
@@ -333,7 +333,7 @@ def country_daily_increments(spark: SparkSession, folder: str, country: str = "T
     Reads the global export back with its declared schema (writing it first
     from ``folder``) and replaces the country export.
     """
-    root = out or work_path(spark, "series")
+    root = out or fresh_path(spark, "series")
     typed = type_series(spark, folder, f"{root}/global")
     result = country_increments(typed, country)
     write_csv(result, f"{root}/country")
@@ -596,25 +596,27 @@ def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
 # Forecast.
 
 
-def case_forecast(spark: SparkSession, folder: str, horizon: int = 14, history: int = 28) -> DataFrame:
+def case_forecast(spark: SparkSession, folder: str, horizon: int = 14, half_life: float = 14.0) -> DataFrame:
     """Forecast each country's daily new cases for the next ``horizon`` days.
 
-    A least-squares line is fitted per country to its last ``history`` days
-    of new cases (sums of x, y, xy and xx per country, so any number of
-    countries fit in one aggregation) and extended; forecasts are clipped
-    at 0.
+    A least-squares line is fitted per country to its whole history of new
+    cases and extended; a day's weight halves every ``half_life`` days back,
+    so the recent trend decides.  The weighted sums fit in one aggregation
+    for any number of countries.  Forecasts are clipped at 0.
     """
     totals = country_daily_totals(spark, folder).where(F.col("new_cases").isNotNull()).withColumn("_x", day_number("Date"))
     last = totals.groupBy("Country").agg(F.max("_x").alias("_last"))
-    recent = totals.join(last, "Country").where(F.col("_x") > F.col("_last") - history)
+    recent = totals.join(last, "Country")
     x = (F.col("_x") - F.col("_last")).cast("double")
     y = F.col("new_cases").cast("double")
+    w = F.pow(F.lit(0.5), -x / half_life)
     fit = recent.groupBy("Country", "_last").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx")
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+    denom = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n") > 1, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw"))
     steps = fit.select("Country", "_last", "slope", "intercept", "n", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return steps.select(
         "Country",

@@ -28,7 +28,7 @@ _COMMON = {
 # The writer puts NULL as an unquoted empty field and an empty string as
 # "".  The reader's NULL marker is a NUL character, which a CSV field does
 # not otherwise hold, so only the unquoted empty field reads as NULL.
-_READ = {"multiLine": "true", "nullValue": "\u0000"}
+_READ = {"nullValue": "\u0000"}
 _WRITE: dict[str, str] = {}
 
 
@@ -39,9 +39,13 @@ def _reader(spark: SparkSession, **extra: str):
     return spark.read.options(**opts)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header.  Without a schema every column is text."""
-    reader = _reader(spark)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header.  Without a schema every column is text.
+
+    A large file is read by several tasks.  ``multi_line`` accepts line
+    breaks inside quoted values; each file is then read by one task.
+    """
+    reader = _reader(spark, multiLine=str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
