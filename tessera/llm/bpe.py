@@ -22,6 +22,7 @@ import unicodedata
 from collections.abc import Callable
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -219,8 +220,9 @@ def with_token_ids(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def compute(texts: list[str | None]) -> tuple[list, list]:
-        ids = [_encoder(spec.value).encode(t).split() for t in texts]
-        return [list(map(int, i)) for i in ids], list(map(len, ids))
+        ids = [_encoder(spec.value).encode(t) for t in texts]
+        numbers = [np.fromstring(i, dtype=np.int64, sep=" ") if i else np.empty(0, dtype=np.int64) for i in ids]
+        return numbers, list(map(len, numbers))
 
     return with_text_columns(docs, compute, "token_ids array<bigint>, n_tokens bigint")
 
