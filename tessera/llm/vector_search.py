@@ -28,7 +28,7 @@ _CELLS = 256
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
-def best_in_block(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, low: np.ndarray, width: np.ndarray, approximate: np.ndarray, k: int) -> list[tuple[int, int]]:
+def best_in_block(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, width: np.ndarray, approximate: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The (score, id) of the ``k`` best vectors, ties to the smaller id.
 
     ``approximate`` holds the query's product with each vector's cell
@@ -68,7 +68,7 @@ def _search(k: int):
         approximations = cells.astype(np.float64)
         rows = []
         for query, own, weights, base in zip(queries, ids[asks], scaled, offset, strict=True):
-            found = best_in_block(query, vectors, names, own, low, width, approximations @ weights + base, k)
+            found = best_in_block(query, vectors, names, own, width, approximations @ weights + base, k)
             rows += [(own, name, score) for score, name in found]
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.table([pa.array(c, type=pa.int64()) for c in columns], schema=_FOUND)
