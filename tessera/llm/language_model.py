@@ -26,6 +26,7 @@ ship_by_value(__name__)
 VOCABULARY = 2048  # with the start of a text (0) and all other words (1)
 _PRIOR = 20.0  # tokens' worth of unigram probability in each context
 _FLUSH_WORDS = 2_000_000
+_FILTER_BITS = 1 << 26  # 8 MB
 
 
 def _partial_counts(column: str):
@@ -87,15 +88,53 @@ def with_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
     return with_text_columns(docs, compute, "tokens binary")
 
 
-def losses(tokenised: DataFrame) -> np.ndarray:
-    """A bigram model's loss (-log probability) per context and token.
+def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``ids``, and a few others.
+
+    A filter with one bit per hash of an id goes to the tasks.  Its size is
+    fixed; the more ids there are, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
+    found = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(bits).toArrow()
+    marks = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    shared, names = rows.sparkSession.sparkContext.broadcast(marks), rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            passed = shared.value[at >> 6] >> (at & 63) & 1
+            yield batch.select(names).filter(pa.array(passed == 1))
+
+    return rows.withColumn("place", place).mapInArrow(run, rows.schema)
+
+
+def pair_counts(tokenised: DataFrame) -> np.ndarray:
+    """How often each token follows each other one.
 
     The table has VOCABULARY x VOCABULARY entries whatever the corpus' size.
     """
     counted = _counted(tokenised, "tokens").toArrow()
-    table = np.zeros(VOCABULARY * VOCABULARY, dtype=np.float32)
+    table = np.zeros(VOCABULARY * VOCABULARY, dtype=np.int64)
     table[counted["key"].to_numpy()] = counted["n"].to_numpy()
-    table = table.reshape(VOCABULARY, VOCABULARY)
+    return table
+
+
+def pair_counts_of(tokenised: DataFrame, ids: DataFrame) -> np.ndarray:
+    """The same for the documents in ``ids``, without moving their tokens.
+
+    Counts what passes a filter, then takes off the few documents that passed
+    it by chance; only these are joined, so the result is exact.
+    """
+    named, ids = tokenised.where("doc_id is not null"), ids.select("doc_id").where("doc_id is not null")
+    strays = stored(likely_rows(named.select("doc_id"), ids).join(ids, "doc_id", "left_anti").distinct(), "strays")
+    return pair_counts(likely_rows(named, ids)) - pair_counts(likely_rows(named, strays).join(strays, "doc_id", "left_semi"))
+
+
+def losses(counts: np.ndarray) -> np.ndarray:
+    """A bigram model's loss (-log probability) per context and token."""
+    table = counts.astype(np.float32).reshape(VOCABULARY, VOCABULARY)
     single = table.sum(axis=0, dtype=np.float64) + 1
     single = (single / single.sum()).astype(np.float32)
     context = table.sum(axis=1, dtype=np.float64).astype(np.float32)
@@ -107,15 +146,14 @@ def losses(tokenised: DataFrame) -> np.ndarray:
 def score_documents(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss and their difference.
 
-    ``is_target`` lists the doc_ids (one row each) to train the target model
+    ``is_target`` lists the doc_ids to train the target model
     on; the background model counts all documents.  ``difference`` is the
     background loss minus the target loss per token: higher means closer to
     the target.  Texts without words have losses and difference 0.
     """
     texts = docs.select("doc_id", "text")
     tokenised = stored(with_tokens(texts, vocabulary(texts)).drop("text"), "tokens")
-    chosen = tokenised.join(is_target.select("doc_id").distinct(), "doc_id", "left_semi")
-    models = docs.sparkSession.sparkContext.broadcast((losses(chosen), losses(tokenised)))
+    models = docs.sparkSession.sparkContext.broadcast((losses(pair_counts_of(tokenised, is_target)), losses(pair_counts(tokenised))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, background = (m.reshape(-1) for m in models.value)

@@ -207,6 +207,16 @@ def test_losses_match_counts(spark, docs, none):
     assert language_model.score_documents(none, none).count() == 0
 
 
+def test_counts_of_chosen_documents_are_exact_when_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_FILTER_BITS", 64)
+    rows = spark.createDataFrame([(i if i else None, f"w{i % 7} w{i % 3} w1") for i in range(200)], "doc_id long, text string")
+    tokens = language_model.with_tokens(rows, language_model.vocabulary(rows))
+    ids = spark.createDataFrame([(i,) for i in [3, 3, 50, 51, 120, 999, None]], "doc_id long")
+    exact = language_model.pair_counts(tokens.join(ids, "doc_id", "left_semi"))
+    assert exact.sum() == 12
+    assert (language_model.pair_counts_of(tokens, ids) == exact).all()
+
+
 def labelled(spark, mark: str):
     """Made-up texts of which every third holds ``mark``."""
     rng = random.Random(4)
