@@ -2,7 +2,6 @@
 
 from tessera.functions.columns import (
     apply_scalar_udf,
-    as_bigint,
     as_double,
     as_int,
     as_timestamp,
@@ -10,18 +9,15 @@ from tessera.functions.columns import (
     epoch_seconds,
     epoch_to_timestamp,
     format_iso_date,
-    is_decimal_text,
     parse_short_date,
     parse_timestamp,
     split_field,
     strip_ws,
-    utc_day,
 )
 from tessera.functions.text import fold_title, fold_value, split_genres
 
 __all__ = [
     "apply_scalar_udf",
-    "as_bigint",
     "as_double",
     "as_int",
     "as_timestamp",
@@ -31,11 +27,9 @@ __all__ = [
     "fold_title",
     "fold_value",
     "format_iso_date",
-    "is_decimal_text",
     "parse_short_date",
     "parse_timestamp",
     "split_field",
     "split_genres",
     "strip_ws",
-    "utc_day",
 ]

@@ -41,11 +41,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the text, stripped, is a plain decimal number."""
-    return strip_ws(c).rlike(DECIMAL_PATTERN)
-
-
 def as_double(c: Column | str) -> Column:
     """Text to double; anything but a plain decimal number gives NULL, as
     does a number too large for a double."""
@@ -64,11 +59,6 @@ def as_int(c: Column | str) -> Column:
     return F.when(col.try_cast("double").isNotNull(), col.try_cast("double").try_cast("int"))
 
 
-def as_bigint(c: Column | str) -> Column:
-    """Number to a 64-bit integer; out-of-range values give NULL."""
-    return _col(c).try_cast("bigint")
-
-
 def as_timestamp(c: Column | str) -> Column:
     """Date or date-time text to a timestamp, in the session time zone.
 
@@ -150,11 +140,6 @@ def difference(a: Column | str, b: Column | str) -> Column:
     return F.try_subtract(_col(a), _col(b))
 
 
-def utc_day(c: Column | str) -> Column:
-    """Calendar date of a timestamp (the session time zone is UTC in jobs)."""
-    return F.to_date(_col(c))
-
-
 def apply_scalar_udf(df, col: str, fn: Callable, return_type: DataType | str):
     """Apply a user's Python function to one column, batched through Arrow.
 

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def item_pairs(df: DataFrame, group: Sequence[str], item: str, carry: Sequence[str] = (), block_size: int = 2048) -> DataFrame:
@@ -26,9 +25,11 @@ def item_pairs(df: DataFrame, group: Sequence[str], item: str, carry: Sequence[s
     come along as ``<name>_a`` and ``<name>_b``.
     """
     group = list(group)
-    sized = df.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*group)))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_size))).cast("int")
-    tagged = sized.withColumn("_nb", blocks).withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_nb")).cast("int"))
+    # Sizes are counted before the shuffle, and only groups of several blocks
+    # need theirs: there are few, since each holds over ``block_size`` rows.
+    big = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_nb")).where("_nb > 1")
+    sized = df.join(big, group, "left").withColumn("_nb", F.coalesce("_nb", F.lit(1)))
+    tagged = sized.withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_nb")).cast("int"))
     # Each row meets every block of the other side: replicate it once per block.
     others = F.sequence(F.lit(0), F.col("_nb") - 1)
     left = tagged.select(

@@ -15,34 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.session import stored
 
-# Spark's exact ``percentile`` keeps a map of a group's distinct values in the
-# task that finishes the group; below this many distinct values per group
-# that map is small, and it is the faster plan.
-MAX_DISTINCT_IN_ONE_TASK = 1_000_000
-
-
-def exact_median(
-    df: DataFrame, key: str, value: Column | str, out: str = "median", partitions: int | None = None, max_distinct: int = MAX_DISTINCT_IN_ONE_TASK
-) -> DataFrame:
+def exact_median(df: DataFrame, key: str, value: Column | str, out: str = "median", partitions: int | None = None) -> DataFrame:
     """One row per ``key`` with a non-NULL value: ``out`` is the median of its values.
 
-    With an even count it is the mean of the two middle values.  The largest
-    group's number of distinct values is checked first: below
-    ``max_distinct`` Spark's own exact percentile is used, otherwise the
-    range-partitioned ranking.
+    With an even count it is the mean of the two middle values.
     """
     v = F.col(value) if isinstance(value, str) else value
     counts = df.select(F.col(key), v.alias("_v")).where(F.col("_v").isNotNull()).groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(key).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= max_distinct:
-        return counts.groupBy(key).agg(F.percentile("_v", 0.5, F.col("_c")).alias(out))
-    return _ranked_median(counts, key, out, partitions)
-
-
-def _ranked_median(counts: DataFrame, key: str, out: str, partitions: int | None) -> DataFrame:
-    n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, key, "_v").withColumn("_pid", F.spark_partition_id())
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, since range bounds come from a sample: a second run of the same
+    # plan (for the totals) could cut the rows elsewhere.
+    ranged = stored(counts.repartitionByRange(n, key, "_v").withColumn("_pid", F.spark_partition_id()), "median")
 
     within = Window.partitionBy("_pid", key).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranged.withColumn("_upto", F.sum("_c").over(within))
@@ -51,7 +36,8 @@ def _ranked_median(counts: DataFrame, key: str, out: str, partitions: int | None
     offsets = part_totals.select(
         "_pid", key, F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"), F.sum("_pc").over(Window.partitionBy(key)).alias("_n")
     )
-    placed = ranked.join(offsets, ["_pid", key]).withColumns(
+    offsets = offsets.withColumnsRenamed({"_pid": "_part", key: "_key"})
+    placed = ranked.join(offsets, (F.col("_pid") == F.col("_part")) & F.col(key).eqNullSafe(F.col("_key"))).withColumns(
         {"_hi": F.col("_off") + F.col("_upto"), "_lo": F.col("_off") + F.col("_upto") - F.col("_c") + 1}
     )
     low_rank = F.floor((F.col("_n") + 1) / 2)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.session import fresh_path
+from tessera.session import stored
 
 
 def with_file_position(scan: DataFrame, name: str = "pos") -> DataFrame:
@@ -54,9 +54,7 @@ def add_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str = "
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    path = fresh_path(df.sparkSession, "row_index")
-    tagged.write.parquet(path)
-    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    tagged = stored(tagged, "row_index")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

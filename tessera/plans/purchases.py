@@ -12,6 +12,7 @@ DuckDB SQL over a ``purchases`` view.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tessera.operators.cleaning import RepairRules
 from tessera.operators.pairs import item_pairs
 from tessera.operators.quantiles import exact_median
 from tessera.operators.sessions import sessionize
-from tessera.session import fresh_path, use_utc
+from tessera.session import fresh_path, stored, use_utc
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table, spread
 
@@ -326,39 +327,31 @@ def price_outliers(spark: SparkSession, folder: str, factor: float = 100.0) -> D
     """
     raw = read_table(spark, folder, "purchases").where(F.col("price").isNotNull())
     med = exact_median(raw, "item_id", F.when(F.col("price") > 0, F.col("price")), out="med")
-    joined = raw.join(med, "item_id")
+    joined = raw.join(med.withColumnRenamed("item_id", "_item"), F.col("item_id").eqNullSafe(F.col("_item")))
     flagged = joined.where((F.col("price") <= 0) | (F.col("price") > F.col("med") * factor))
     return flagged.select("timestamp", "user_id", "item_id", "price", "med")
 
 
-def items_bought_together(spark: SparkSession, folder: str, k: int = 50, small_basket: int = 100) -> DataFrame:
+def items_bought_together(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The k item pairs found together in the most baskets (buyer and UTC day).
 
-    Pairs are enumerated with big baskets split into blocks (one task per
-    block pair).  When some basket holds more than ``small_basket`` items,
-    the count is pruned first, exactly: pair counts from the small baskets
-    give a lower bound ``L`` on the k-th largest true count, and a pair
-    reaching it needs both items in at least ``L`` baskets, so the final
-    count runs over baskets restricted to such items.
+    The count is pruned first, exactly.  The pairs among the few most bought
+    items are counted alone; the k-th largest of these counts is a lower
+    bound for the result, and a pair reaching it needs both items in at least
+    so many baskets.  Only such items are then paired, with big baskets split
+    into blocks.
     """
     clean = timed(spark, folder).where(F.col("user_id") != "00000000")
-    baskets = clean.select("user_id", F.to_date("timestamp").alias("day"), "item_id").distinct()
+    baskets = stored(clean.select("user_id", F.to_date("timestamp").alias("day"), "item_id").distinct(), "baskets")
+    support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_s"))
     order = [F.col("baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
 
-    def pair_counts(b: DataFrame) -> DataFrame:
-        pairs = item_pairs(b, ["user_id", "day"], "item_id")
+    def pair_counts(items: DataFrame) -> DataFrame:
+        pairs = item_pairs(baskets.join(items.select("item_id"), "item_id", "left_semi"), ["user_id", "day"], "item_id")
         return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
 
-    sizes = baskets.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= small_basket:
-        return top_k(pair_counts(baskets), order, k)
-
-    small_keys = sizes.where(F.col("_n") <= small_basket).select("user_id", "day")
-    small = pair_counts(baskets.join(small_keys, ["user_id", "day"], "left_semi"))
-    bound_rows = small.orderBy(*order).limit(k).agg(F.min("baskets"), F.count(F.lit(1))).first()
-    low = int(bound_rows[0]) if bound_rows[1] == k else 1
-    support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= low)
-    frequent = baskets.join(support.select("item_id"), "item_id", "left_semi")
-    exact = pair_counts(frequent).where(F.col("baskets") >= low)
-    return top_k(exact, order, k)
+    # 2 * sqrt(k) items have about 2 * k pairs.
+    popular = support.orderBy(F.desc("_s"), "item_id").limit(2 * math.isqrt(k) + 2)
+    bound = pair_counts(popular).orderBy(*order).limit(k).agg(F.min("baskets").alias("low"), F.count(F.lit(1)).alias("n")).first()
+    low = bound["low"] if bound["n"] == k else 1
+    return top_k(pair_counts(support.where(F.col("_s") >= low)).where(F.col("baskets") >= low), order, k)

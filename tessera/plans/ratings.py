@@ -34,7 +34,7 @@ from tessera.operators.ordering import prior_max
 from tessera.operators.sessions import sessionize
 import hashlib
 
-from tessera.session import fresh_path, use_utc, work_path
+from tessera.session import fresh_path, stored, use_utc, work_path
 from tessera.sources.tables import read_table, read_text_table, spread
 
 # --------------------------------------------------------------------------
@@ -471,9 +471,8 @@ def ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of rating values; unreadable ratings form the NULL row."""
-    ratings = typed_ratings(spark, folder)
-    total = ratings.select(F.count(F.lit(1))).scalar()
-    return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n")).select("rating", "n", (F.col("n") / total).alias("share"))
+    counts = stored(typed_ratings(spark, folder).groupBy("rating").agg(F.count(F.lit(1)).alias("n")), "rating_counts")
+    return counts.select("rating", "n", (F.col("n") / counts.select(F.sum("n")).scalar()).alias("share"))
 
 
 def movie_monthly_running_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,11 +605,15 @@ def ratings_quarantine(spark: SparkSession, folder: str, target: str | None = No
 # Sketches: fixed memory per group, merged across tasks.
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++), exact row count."""
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str, log_registers: int = 13) -> DataFrame:
+    """Estimated distinct raters per movie, exact row count.
+
+    The sketches stay as small as the ids themselves for rarely rated movies
+    and never exceed 2 ** ``log_registers`` bytes (standard error 1 %).
+    """
     raw = joinable(read_text_table(spark, folder, "ratings"))
     return raw.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd).alias("n_raters"), F.count(F.lit(1)).alias("n_rows")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", log_registers)).alias("n_raters"), F.count(F.lit(1)).alias("n_rows")
     )
 
 

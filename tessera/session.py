@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -72,6 +72,17 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` to a new path below the shared folder and read it back.
+
+    Later steps read the written rows: nothing before them runs twice, and a
+    lost executor repeats a read.
+    """
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_dir(path: str) -> str | None:
     """The local file-system folder behind ``path``, or None if it is remote."""
     if path.startswith("file:"):

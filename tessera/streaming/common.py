@@ -55,32 +55,13 @@ def run_partials(stream: DataFrame, out: str, checkpoint: str, reduce: Callable[
     run_until_caught_up(query)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for streaming state: the session's shuffle setting, at most four per core.
-
-    Streaming state is partitioned once, when a query first starts, and kept
-    in its checkpoint; adaptive execution cannot shrink it later.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
-
-
 def run_append(stream: DataFrame, out: str, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything that has landed into a parquet table (exactly once through the sink's log).
 
-    Stateful operators get ``state_partitions`` partitions; the session's
-    setting is restored once the run has caught up.
+    Streaming state is cut into ``spark.sql.shuffle.partitions`` parts when a
+    query first starts, and its checkpoint keeps that number: choose it for
+    the cluster that the job will grow to.
     """
-    spark = stream.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
-    try:
-        _start_append(stream, out, checkpoint, output_mode)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def _start_append(stream: DataFrame, out: str, checkpoint: str, output_mode: str) -> None:
     query = (
         stream.writeStream.format("parquet")
         .outputMode(output_mode)

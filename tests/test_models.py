@@ -13,6 +13,8 @@ def test_biases_match_exact_minimiser(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = models.bias_rows(spark, folder).toPandas()
     got = {r.movieId: r.b_i for r in models.rating_baseline_biases(spark, folder).collect()}
+    divided = models.fit_biases(models.bias_rows(spark, folder), piece_rows=20)[2].collect()
+    assert len(divided) == len(got) and all(abs(r.b_i - got[r.movieId]) < 1e-5 for r in divided)
     users = {u: i for i, u in enumerate(sorted(set(rows.userId)))}
     movies = {m: i for i, m in enumerate(sorted(set(rows.movieId)))}
     nu, nm = len(users), len(movies)
@@ -85,7 +87,9 @@ def test_increment_percentiles_are_close_in_rank(spark, data_root):
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= max(1, 0.01 * n)
 
 
-def test_basket_pairs_pruned_path_is_exact(spark, data_root):
+def test_basket_pairs_are_exact_for_any_bound(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    got = purchases.items_bought_together(spark, folder, small_basket=5).collect()
-    assert not oracle.diff(got, oracle.duck_rows(folder, purchases.ITEMS_BOUGHT_TOGETHER_SQL)[1])
+    want = oracle.duck_rows(folder, purchases.ITEMS_BOUGHT_TOGETHER_SQL)[1]
+    assert not oracle.diff(purchases.items_bought_together(spark, folder).collect(), want)
+    few = purchases.items_bought_together(spark, folder, k=3).collect()
+    assert sorted(r.baskets for r in few) == sorted(r.baskets for r in purchases.items_bought_together(spark, folder).orderBy(F.desc("baskets")).limit(3).collect())

@@ -114,7 +114,7 @@ def test_file_position_spans_files(spark, tmp_dir):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.one_of(st.none(), st.integers(-5, 40))), min_size=1, max_size=80))
-def test_exact_median_both_plans(spark, rows):
+def test_exact_median(spark, rows):
     import statistics
 
     from tessera.operators.quantiles import exact_median
@@ -125,6 +125,5 @@ def test_exact_median_both_plans(spark, rows):
         if v is not None:
             want.setdefault(k, []).append(v)
     want = {k: float(statistics.median(vs)) for k, vs in want.items()}
-    for limit in (10**6, 0):
-        got = {r.k: r.median for r in exact_median(df, "k", "v", partitions=5, max_distinct=limit).collect()}
-        assert got == want
+    got = {r.k: r.median for r in exact_median(df, "k", "v", partitions=5).collect()}
+    assert got == want
