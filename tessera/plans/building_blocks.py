@@ -195,8 +195,10 @@ def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def timed_ratings_per_title(spark: SparkSession, folder: str) -> DataFrame:
     """Count of ratings with a time per title (non-NULL values only)."""
-    joined = rating_jobs.joinable(rating_jobs.typed_ratings(spark, folder)).join(rating_jobs.movies_table(spark, folder).select("movieId", "title"), "movieId")
-    return joined.groupBy("title").agg(analytics.count_present("timestamp").alias("n_timed"))
+    rated = rating_jobs.joinable(rating_jobs.typed_ratings(spark, folder))
+    per_movie = rated.groupBy("movieId").agg(analytics.count_present("timestamp").alias("n_timed"))
+    titled = per_movie.join(rating_jobs.movies_table(spark, folder).select("movieId", "title"), "movieId")
+    return titled.groupBy("title").agg(F.sum("n_timed").alias("n_timed"))
 
 
 def mean_rating_per_user(spark: SparkSession, folder: str) -> DataFrame:

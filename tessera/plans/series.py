@@ -3,7 +3,7 @@
 Inputs are two wide tables, one per measure (confirmed cases, deaths): one
 row per location, one column per day holding the running total.
 
-``stage`` joins the two tables once, at the width of one row per location:
+``stage`` joins the tables once, at the width of one row per location:
 each confirmed row picks the first deaths row of the same location (by file
 position), and a single ``posexplode`` then emits one long row per location
 and day carrying both measures.  Joining after unpivoting would shuffle
@@ -19,6 +19,8 @@ day, so window partitions are bounded by the number of days.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -238,24 +240,27 @@ def labels_array(days: list[str]) -> Column:
     return F.expr("array(" + ", ".join("'" + label_of(c).replace("'", "''") + "'" for c in days) + ")")
 
 
-def stage(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Wide confirmed and deaths scans -> one long row per location and day.
+def stage(measures: Mapping[str, DataFrame], position: str | None = None) -> DataFrame:
+    """Wide tables, one per measure -> one long row per location and day.
 
-    Both arguments must be direct parquet scans (row positions come from the
-    files).  Deaths are matched by location, never by row position; a
-    location missing from the deaths file gets NULL deaths.
+    The first measure gives the locations and days; the others are matched by
+    location, never by row position, and are NULL where a location is
+    missing.  Row positions come from the parquet files, or from a column
+    named ``position`` for tables read otherwise (from URLs, say).
     """
-    days = day_columns(confirmed)
-    conf = with_file_position(confirmed, "_r")
-    n_rows = conf.select(F.count(F.lit(1))).scalar()
-    conf = conf.select("_r", _province_key().alias("_pk"), "Country_Region", "Lat", "Long", cells_array(confirmed, days).alias("_c"))
-
-    dead = with_file_position(deaths, "_pos")
-    dead = dead.select("_pos", _province_key().alias("_pk"), "Country_Region", cells_array(deaths, days).alias("_cells"))
-    first_deaths = dead.groupBy("_pk", "Country_Region").agg(F.min_by("_cells", "_pos").alias("_deaths"))
-
-    joined = conf.join(first_deaths, ["_pk", "Country_Region"], "left")
-    long = joined.select("_r", "_pk", "Country_Region", "Lat", "Long", "_deaths", F.posexplode("_c").alias("_d", "Confirmed"))
+    (first, wide), *others = measures.items()
+    days = [c for c in day_columns(wide) if c != position]
+
+    def located(table: DataFrame, *columns: str) -> DataFrame:
+        rows = table.withColumn("_r", F.col(position)) if position else with_file_position(table, "_r")
+        return rows.select("_r", _province_key().alias("_pk"), "Country_Region", *columns, cells_array(table, days).alias("_cells"))
+
+    joined = located(wide, "Lat", "Long")
+    n_rows = wide.select(F.count(F.lit(1))).scalar()
+    for name, table in others:
+        first_rows = located(table).groupBy("_pk", "Country_Region").agg(F.min_by("_cells", "_r").alias(f"_cells_{name}"))
+        joined = joined.join(first_rows, ["_pk", "Country_Region"], "left")
+    long = joined.select("*", F.posexplode("_cells").alias("_d", "_total"))
     return long.select(
         (F.col("_d").cast("bigint") * n_rows + F.col("_r")).alias("index"),
         F.col("_pk").alias("Province_and_State"),
@@ -263,8 +268,8 @@ def stage(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
         F.col("Lat").cast("double").alias("Lat"),
         F.col("Long").cast("double").alias("Long"),
         F.get(labels_array(days), F.col("_d")).alias("Date"),
-        F.col("Confirmed"),
-        F.get(F.col("_deaths"), F.col("_d")).alias("Death"),
+        F.col("_total").alias(first),
+        *[F.get(F.col(f"_cells_{name}"), F.col("_d")).alias(name) for name, _ in others],
     )
 
 
@@ -293,7 +298,8 @@ def wide_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 def staged_series(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return stage(*wide_tables(spark, folder))
+    confirmed, deaths = wide_tables(spark, folder)
+    return stage({"Confirmed": confirmed, "Death": deaths})
 
 
 def typed_series(spark: SparkSession, folder: str) -> DataFrame:

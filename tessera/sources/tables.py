@@ -23,17 +23,3 @@ def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table with every column as text, as a CSV reader would give it."""
     df = read_table(spark, folder, name)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
-
-    A parquet file is split by row groups, so one large row group is read by
-    one task; CPU-heavy parsing after it would then run on one core.  Such a
-    scan is redistributed round-robin before the parsing.  A large input
-    already arrives in many splits and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df

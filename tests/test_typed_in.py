@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tessera import session
 from tessera.functions.columns import as_double, epoch_to_timestamp
 from tessera.operators import analytics, reshape
-from tessera.plans import models, ratings
+from tessera.plans import models, ratings, series
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.landing import typed_columns
 from tessera.sources.urls import read_csv_urls
@@ -81,3 +81,14 @@ def test_sorted_rows_come_in_order(spark):
 def test_wide_csv_columns_become_numbers(spark):
     raw = spark.createDataFrame([("P", "A", "1.5", None, "12", "x")], "Province_State string, Country_Region string, Lat string, Long string, d_3_1_20 string, d_3_2_20 string")
     assert [tuple(r) for r in typed_columns(raw, "confirmed_wide").collect()] == [("P", "A", 1.5, None, 12, None)]
+
+
+def test_series_of_three_measures_with_given_positions(spark):
+    ids = "Province_State string, Country_Region string, Lat double, Long double, pos long"
+    sick = spark.createDataFrame([(None, "A", 1.0, 2.0, 1, 5, 7), ("P", "B", 3.0, 4.0, 0, 1, None)], f"{ids}, d_3_1_20 long, d_3_2_20 long")
+    dead = spark.createDataFrame([("P", "B", 3.0, 4.0, 0, "8", "9"), ("P", "B", 3.0, 4.0, 1, "0", "0")], f"{ids}, d_3_1_20 string, d_3_2_20 string")
+    well = spark.createDataFrame([(None, "A", 1.0, 2.0, 0, 2)], f"{ids}, d_3_2_20 long")
+    long = series.stage({"sick": sick, "dead": dead, "well": well}, position="pos").orderBy("index")
+    assert [tuple(r) for r in long.select("index", "Country", "Date", "sick", "dead", "well").collect()] == [
+        (0, "B", "3/1/20", 1, 8, None), (1, "A", "3/1/20", 5, None, None), (2, "B", "3/2/20", None, 9, None), (3, "A", "3/2/20", 7, None, 2),
+    ]
