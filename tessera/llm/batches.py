@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tessera.session import fresh_path
 from tessera.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -45,14 +44,3 @@ def with_text_columns(docs: DataFrame, compute: Callable[[list[str | None]], Seq
                 yield pa.RecordBatch.from_arrays([*piece.columns, *columns], names=[*kept, *added.names])
 
     return source.mapInArrow(run, T.StructType([*source.schema.fields, *added.fields]))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared work folder and read it back.
-
-    The written table cuts the lineage: a lost executor repeats a read, not
-    the work before it.
-    """
-    path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
