@@ -1,10 +1,17 @@
 """Cross-entropy difference of documents under two language models.
 
 A target model is trained on documents marked good, a background model on all
-documents (Moore and Lewis, 2010).  Both are bigram models over the same
-vocabulary with the same smoothing, so their losses can be compared token by
-token: the mean difference says how much more a document looks like the
-target than like the corpus at large.
+documents (Moore and Lewis, 2010).  Both know every word of the corpus and are
+smoothed alike, so their losses can be compared token by token: the mean
+difference says how much more a document looks like the target than like the
+corpus at large.
+
+The models are class-based bigrams.  Each frequent word is a class of its own
+and all other words share one; the chance of a word is that of its class after
+the class before it, times that of the word within its class.  The table of
+classes is small and sent to every task.  The counts of the other words grow
+with the corpus, so they are never gathered: documents are dealt into blocks,
+and each block receives the counts of the words that stand in it.
 """
 
 from __future__ import annotations
@@ -13,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import shingles
@@ -24,7 +32,8 @@ from tessera.sources.tables import read_table
 
 ship_by_value(__name__)
 
-VOCABULARY = 2048  # with the start of a text (0) and all other words (1)
+VOCABULARY = 2048  # classes, with the start of a text (0) and all other words (1)
+BLOCK_WORDS = 2_000_000
 _PRIOR = 20.0  # tokens' worth of unigram probability in each context
 _FLUSH_WORDS = 2_000_000
 _FILTER_BITS = 1 << 26  # 8 MB
@@ -66,27 +75,33 @@ def _counted(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).mapInArrow(_partial_counts(column), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words of the corpus, sorted."""
-    top = _counted(docs, "text").orderBy(F.desc("n"), "key").limit(size - 2).toArrow()
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word (``key``, its hash) stands in the corpus."""
+    return stored(_counted(docs, "text"), "words")
+
+
+def vocabulary(counts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
+    """Hashes of the most frequent words, sorted."""
+    top = counts.orderBy(F.desc("n"), "key").limit(size - 2).toArrow()
     return np.sort(top["key"].to_numpy().view(np.uint64))
 
 
 def with_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """Append ``tokens``: two bytes per word of the text, 1 for words outside
-    the vocabulary."""
+    """Append ``tokens``, two bytes per word of the text for its class, and
+    ``others``, the hashes of the words that share class 1."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
-    def compute(texts: list[str | None]) -> list[list[bytes]]:
-        known, out = shared.value, []
+    def compute(texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        known, tokens, others = shared.value, [], []
         for text in texts:
             hashes = _hashes(text)
             at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
             hit = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
-            out.append(np.where(hit, at + 2, 1).astype(np.uint16).tobytes())
-        return [out]
+            tokens.append(np.where(hit, at + 2, 1).astype(np.uint16).tobytes())
+            others.append(hashes[~hit].tobytes())
+        return tokens, others
 
-    return with_text_columns(docs, compute, "tokens binary")
+    return with_text_columns(docs, compute, "tokens binary, others binary")
 
 
 def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -144,6 +159,52 @@ def losses(counts: np.ndarray) -> np.ndarray:
     return -np.log(table, out=table)
 
 
+def _others(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The other words of a block's documents, and whose they are."""
+    words = [np.frombuffer(w, dtype=np.int64) for w in block["others"].to_pylist()]
+    return np.concatenate([np.empty(0, dtype=np.int64), *words]), np.repeat(np.arange(len(words)), list(map(len, words)))
+
+
+def _count_block(docs: pa.Table, target: pa.Table) -> pa.Table:
+    """How often each other word stands in a block, and in its target documents."""
+    words, owner = _others(docs)
+    chosen = pc.is_in(docs["doc_id"], value_set=target["doc_id"], skip_nulls=True).to_numpy()
+    keys, at = np.unique(words, return_inverse=True)
+    n, t = np.bincount(at, minlength=len(keys)), np.bincount(at[chosen[owner]], minlength=len(keys))
+    block = docs["block"][0].as_py() if docs.num_rows else 0
+    return pa.table({"block": pa.array(np.full(len(keys), block), pa.int64()), "key": keys, "n": n.astype(np.int64), "t": t.astype(np.int64)})
+
+
+def _score_block(models):
+    """Losses of a block's documents, given the counts of its other words and,
+    without counts, the ids of its target documents."""
+
+    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
+        target, background, of_target, of_all, distinct = models.value
+        listed = known.filter(pc.is_valid(known["n"])).sort_by("key")
+        chosen = pc.is_in(docs["doc_id"], value_set=known.filter(pc.is_null(known["n"]))["key"], skip_nulls=True).to_numpy()
+        words, owner = _others(docs)
+        at = np.searchsorted(listed["key"].to_numpy(), words)
+        everywhere, elsewhere = listed["n"].to_numpy()[at] / max(of_all, 1), listed["t"].to_numpy()[at]
+        # A target document must not be recognised by its own words.
+        for doc in np.flatnonzero(chosen):
+            own = slice(*np.searchsorted(owner, [doc, doc + 1]))
+            _, same, times = np.unique(words[own], return_inverse=True, return_counts=True)
+            elsewhere[own] -= times[same]
+        near = -np.log((elsewhere + distinct * everywhere) / (of_target + distinct))
+        near, far = (np.bincount(owner, weights=w, minlength=docs.num_rows) for w in (near, -np.log(everywhere)))
+        sizes = np.zeros(docs.num_rows, dtype=np.int64)
+        for doc, tokens in enumerate(docs["tokens"].to_pylist()):
+            pairs = _pairs(tokens)
+            sizes[doc] = len(pairs)
+            near[doc] += target[pairs].sum(dtype=np.float64)
+            far[doc] += background[pairs].sum(dtype=np.float64)
+        per_word = np.maximum(sizes, 1)
+        return pa.table({"doc_id": docs["doc_id"], "n_tokens": sizes, "target_loss": near / per_word, "background_loss": far / per_word})
+
+    return run
+
+
 def score_documents(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss and their difference.
 
@@ -152,22 +213,25 @@ def score_documents(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     background loss minus the target loss per token: higher means closer to
     the target.  Texts without words have losses and difference 0.
     """
-    texts = docs.select("doc_id", "text")
-    tokenised = stored(with_tokens(texts, vocabulary(texts)).drop("text"), "tokens")
-    models = docs.sparkSession.sparkContext.broadcast((losses(pair_counts_of(tokenised, is_target)), losses(pair_counts(tokenised))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = (m.reshape(-1) for m in models.value)
-        for batch in batches:
-            rows = []
-            for tokens in batch.column(1).to_pylist():
-                pairs = _pairs(tokens)
-                rows.append((len(pairs), float(target[pairs].mean(dtype=np.float64)), float(background[pairs].mean(dtype=np.float64))) if len(pairs) else (0, 0.0, 0.0))
-            n, near, far = zip(*rows, strict=True) if rows else ((), (), ())
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(near, pa.float64()), pa.array(far, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    scored = tokenised.select("doc_id", "tokens").mapInArrow(run, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    ids = is_target.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id is not null").distinct()
+    counts = word_counts(texts)
+    tokenised = stored(with_tokens(texts, vocabulary(counts)).drop("text"), "tokens")
+    classes = tokenised.select("doc_id", "tokens")
+    target, background = pair_counts_of(classes, ids), pair_counts(classes)
+    of_target, of_all = (int(c.reshape(VOCABULARY, VOCABULARY)[:, 1].sum()) for c in (target, background))
+    distinct = max(counts.count() - (VOCABULARY - 2), 1)
+    models = docs.sparkSession.sparkContext.broadcast((losses(target).ravel(), losses(background).ravel(), of_target, of_all, distinct))
+    blocks = F.lit(int(background.sum()) // BLOCK_WORDS + 1)
+    own_id = F.pmod(F.xxhash64("doc_id"), blocks)
+    dealt = tokenised.withColumn("block", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("tokens"), blocks)).otherwise(own_id))
+    chosen = ids.select(own_id.alias("block"), "doc_id")
+    words = dealt.select("block", "doc_id", "others").groupBy("block").cogroup(chosen.groupBy("block"))
+    seen = words.applyInArrow(_count_block, "block bigint, key bigint, n bigint, t bigint")
+    everywhere = Window.partitionBy("key")
+    known = seen.select("block", "key", F.sum("n").over(everywhere).alias("n"), F.sum("t").over(everywhere).alias("t"))
+    known = known.unionByName(chosen.withColumnRenamed("doc_id", "key"), allowMissingColumns=True)
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block(models), "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("background_loss") - F.col("target_loss"))
 
 

@@ -55,7 +55,7 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> Da
 
     Returns doc_id, size, source_size, target, ``copies`` (times the document
     is used) and ``taken`` (copies times size).  ``quality`` may give 0 or 1
-    per doc_id (one row each); documents marked 0 are half as likely to be
+    per doc_id (the lowest counts); documents marked 0 are half as likely to be
     drawn in the last, partial pass.  Keys depend on the doc_id alone, so
     reruns agree; repeated ids share a key and are ranked in a row.  Documents
     without words are never needed and take 0 copies beyond complete passes.
@@ -65,7 +65,8 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> Da
     if quality is None:
         weight = F.lit(1.0)
     else:
-        rows = rows.join(quality.select("doc_id", F.col("quality").alias("_quality")), "doc_id", "left")
+        marks = quality.groupBy("doc_id").agg(F.min("quality").alias("_quality"))
+        rows = rows.join(marks, "doc_id", "left")
         weight = F.when(F.col("_quality") == 0, LOW_QUALITY_WEIGHT).otherwise(1.0)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     rows = stored(rows.select("doc_id", "source", "size", (-F.log(uniform) / weight).alias("key")), "mixing")

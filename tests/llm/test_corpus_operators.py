@@ -189,28 +189,53 @@ def test_damaged_records_are_found(spark):
     assert fixity.damaged(original.where("false"), original.where("false")).count() == 0
 
 
-def test_losses_match_counts(spark, docs, none):
-    rows = spark.createDataFrame([(1, "a b a b"), (2, "b a"), (3, None)], "doc_id long, text string")
-    found = {r.doc_id: r for r in language_model.score_documents(rows, rows.where("doc_id = 1")).collect()}
-    size, prior = language_model.VOCABULARY, language_model._PRIOR
-
-    def loss(text: str, corpus: list[str]) -> float:
-        single = Counter(w for t in corpus for w in t.split())
-        pairs = Counter(p for t in corpus for p in zip(["", *t.split()], t.split()))
+def test_losses_match_counts(spark, docs, none, monkeypatch):
+    # Two classes of their own; the other words share one.  Small blocks.
+    monkeypatch.setattr(language_model, "VOCABULARY", 4)
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 5)
+    monkeypatch.setattr(language_model.vocabulary, "__defaults__", (4,))
+    corpus = {1: "a b a b x y x", 2: "b a y z", 3: None, 4: "a x b", 5: "a a b b a"}
+    target = {1, 4}
+    rows = spark.createDataFrame(list(corpus.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(rows, rows.where("doc_id in (1, 4)")).collect()}
+    split = {i: (t or "").split() for i, t in corpus.items()}
+    label = lambda w: w if w in ("a", "b") else "other"
+    others = {i: Counter(w for w in words if label(w) == "other") for i, words in split.items()}
+    total = lambda ids: sum((others[i] for i in ids), Counter())
+    everywhere = total(corpus)
+
+    def class_loss(words: list[str], ids) -> float:
+        named = [["", *map(label, split[i])] for i in ids]
+        single = Counter(w for t in named for w in t[1:])
+        pairs = Counter(p for t in named for p in zip(t, t[1:]))
         context = Counter(a for a, _ in pairs.elements())
-        chance = lambda a, b: (pairs[a, b] + prior * (single[b] + 1) / (sum(single.values()) + size)) / (context[a] + prior)
-        return float(np.mean([-np.log(chance(a, b)) for a, b in zip(["", *text.split()], text.split())]))
-
-    assert found[2].target_loss == pytest.approx(loss("b a", ["a b a b"]), rel=1e-4)
-    assert found[2].background_loss == pytest.approx(loss("b a", ["a b a b", "b a"]), rel=1e-4)
-    assert (found[3].n_tokens, found[3].difference) == (0, 0.0)
+        prior = language_model._PRIOR
+        chance = lambda a, b: (pairs[a, b] + prior * (single[b] + 1) / (sum(single.values()) + 4)) / (context[a] + prior)
+        own = ["", *map(label, words)]
+        return sum(-np.log(chance(a, b)) for a, b in zip(own, own[1:]))
+
+    for i, words in split.items():
+        rare = [w for w in words if label(w) == "other"]
+        share = {w: everywhere[w] / everywhere.total() for w in rare}
+        elsewhere, kinds = total(target - {i}), len(everywhere)
+        far = class_loss(words, corpus) - sum(np.log(share[w]) for w in rare)
+        near = class_loss(words, target) - sum(np.log((elsewhere[w] + kinds * share[w]) / (total(target).total() + kinds)) for w in rare)
+        assert found[i].n_tokens == len(words)
+        assert found[i].background_loss == pytest.approx(far / max(len(words), 1), rel=1e-4)
+        assert found[i].target_loss == pytest.approx(near / max(len(words), 1), rel=1e-4)
     assert language_model.score_documents(none, none).count() == 0
 
 
+def test_odd_rows_have_finite_losses(spark, docs):
+    scores = language_model.score_documents(docs, docs.where("doc_id % 2 = 0"))
+    assert scores.count() == docs.count()
+    assert scores.where("isnan(difference) or abs(difference) = double('inf') or difference is null").count() == 0
+
+
 def test_counts_of_chosen_documents_are_exact_when_the_filter_is_full(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_FILTER_BITS", 64)
     rows = spark.createDataFrame([(i if i else None, f"w{i % 7} w{i % 3} w1") for i in range(200)], "doc_id long, text string")
-    tokens = language_model.with_tokens(rows, language_model.vocabulary(rows))
+    tokens = language_model.with_tokens(rows, language_model.vocabulary(language_model.word_counts(rows))).drop("others")
     ids = spark.createDataFrame([(i,) for i in [3, 3, 50, 51, 120, 999, None]], "doc_id long")
     exact = language_model.pair_counts(tokens.join(ids, "doc_id", "left_semi"))
     assert exact.sum() == 12
