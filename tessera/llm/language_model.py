@@ -9,9 +9,10 @@ corpus at large.
 The models are class-based bigrams.  Each frequent word is a class of its own
 and all other words share one; the chance of a word is that of its class after
 the class before it, times that of the word within its class.  The table of
-classes is small and sent to every task.  The counts of the other words grow
-with the corpus, so they are never gathered: documents are dealt into blocks,
-and each block receives the counts of the words that stand in it.
+classes and the counts of the commoner words are small and sent to every task.
+The counts of all rarer words grow with the corpus, so they are never gathered:
+documents are dealt into blocks, and each block receives the counts of the
+words that stand in it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from tessera.sources.tables import read_table
 ship_by_value(__name__)
 
 VOCABULARY = 2048  # classes, with the start of a text (0) and all other words (1)
+NUMBERED = 1 << 16  # classes and commoner words of class 1, two bytes each
 BLOCK_WORDS = 2_000_000
 _PRIOR = 20.0  # tokens' worth of unigram probability in each context
 _FLUSH_WORDS = 2_000_000
@@ -50,7 +52,7 @@ def _partial_counts(column: str):
         waiting, size = [], 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                waiting.append(_hashes(value) if column == "text" else _pairs(value))
+                waiting.append(_hashes(value) if column == "text" else _countable(value))
                 size += len(waiting[-1])
                 if size >= _FLUSH_WORDS:
                     yield total(waiting)
@@ -66,11 +68,22 @@ def _hashes(text: str | None) -> np.ndarray:
 
 
 def _pairs(tokens: bytes) -> np.ndarray:
-    """Each token with the one before it, as one number."""
+    """The class of each token with the one before it, as one number."""
     ids = np.frombuffer(tokens, dtype=np.uint16).astype(np.int64)
+    ids = np.where(ids < VOCABULARY, ids, 1)
     return np.concatenate(([0], ids[:-1])) * VOCABULARY + ids if len(ids) else ids
 
 
+def _numbered(tokens: bytes) -> np.ndarray:
+    """The tokens that have a number but no class of their own."""
+    ids = np.frombuffer(tokens, dtype=np.uint16).astype(np.int64)
+    return ids[ids >= VOCABULARY]
+
+
+def _countable(tokens: bytes) -> np.ndarray:
+    return np.concatenate((_pairs(tokens), VOCABULARY * VOCABULARY + _numbered(tokens)))
+
+
 def _counted(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).mapInArrow(_partial_counts(column), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -80,24 +93,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return stored(_counted(docs, "text"), "words")
 
 
-def vocabulary(counts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words, sorted."""
-    top = counts.orderBy(F.desc("n"), "key").limit(size - 2).toArrow()
-    return np.sort(top["key"].to_numpy().view(np.uint64))
+def vocabulary(counts: DataFrame, size: int = NUMBERED) -> np.ndarray:
+    """Hashes of the most frequent words, the commonest first."""
+    return counts.orderBy(F.desc("n"), "key").limit(size - 2).toArrow()["key"].to_numpy().view(np.uint64)
 
 
 def with_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """Append ``tokens``, two bytes per word of the text for its class, and
-    ``others``, the hashes of the words that share class 1."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    """Append ``tokens``, two bytes per word of the text for its number (1 if
+    it has none), and ``others``, the hashes of the words without a number."""
+    order = np.argsort(words)
+    shared = docs.sparkSession.sparkContext.broadcast((words[order], (order + 2).astype(np.uint16)))
 
     def compute(texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
-        known, tokens, others = shared.value, [], []
+        (known, numbers), tokens, others = shared.value, [], []
         for text in texts:
             hashes = _hashes(text)
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            hit = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
-            tokens.append(np.where(hit, at + 2, 1).astype(np.uint16).tobytes())
+            if not len(known):
+                hashes = hashes[:0]
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hit = known[at] == hashes
+            tokens.append(np.where(hit, numbers[at], np.uint16(1)).tobytes())
             others.append(hashes[~hit].tobytes())
         return tokens, others
 
@@ -127,12 +142,13 @@ def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def pair_counts(tokenised: DataFrame) -> np.ndarray:
-    """How often each token follows each other one.
+    """How often each class follows each other one, then how often each
+    numbered word stands in the texts.
 
-    The table has VOCABULARY x VOCABULARY entries whatever the corpus' size.
+    The size of this table does not depend on that of the corpus.
     """
     counted = _counted(tokenised, "tokens").toArrow()
-    table = np.zeros(VOCABULARY * VOCABULARY, dtype=np.int64)
+    table = np.zeros(VOCABULARY * VOCABULARY + NUMBERED, dtype=np.int64)
     table[counted["key"].to_numpy()] = counted["n"].to_numpy()
     return table
 
@@ -149,25 +165,25 @@ def pair_counts_of(tokenised: DataFrame, ids: DataFrame) -> np.ndarray:
 
 
 def losses(counts: np.ndarray) -> np.ndarray:
-    """A bigram model's loss (-log probability) per context and token."""
-    table = counts.astype(np.float32).reshape(VOCABULARY, VOCABULARY)
+    """A bigram model's loss (-log probability) per class before and class."""
+    table = counts[: VOCABULARY * VOCABULARY].astype(np.float32).reshape(VOCABULARY, VOCABULARY)
     single = table.sum(axis=0, dtype=np.float64) + 1
     single = (single / single.sum()).astype(np.float32)
     context = table.sum(axis=1, dtype=np.float64).astype(np.float32)
     table += np.float32(_PRIOR) * single
     table /= (context + np.float32(_PRIOR))[:, None]
-    return -np.log(table, out=table)
+    return -np.log(table, out=table).ravel()
 
 
-def _others(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The other words of a block's documents, and whose they are."""
-    words = [np.frombuffer(w, dtype=np.int64) for w in block["others"].to_pylist()]
+def _joined(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of several documents in a row, and whose they are."""
     return np.concatenate([np.empty(0, dtype=np.int64), *words]), np.repeat(np.arange(len(words)), list(map(len, words)))
 
 
 def _count_block(docs: pa.Table, target: pa.Table) -> pa.Table:
-    """How often each other word stands in a block, and in its target documents."""
-    words, owner = _others(docs)
+    """How often each word without a number stands in a block, and in its
+    target documents."""
+    words, owner = _joined([np.frombuffer(w, dtype=np.int64) for w in docs["others"].to_pylist()])
     chosen = pc.is_in(docs["doc_id"], value_set=target["doc_id"], skip_nulls=True).to_numpy()
     keys, at = np.unique(words, return_inverse=True)
     n, t = np.bincount(at, minlength=len(keys)), np.bincount(at[chosen[owner]], minlength=len(keys))
@@ -176,16 +192,18 @@ def _count_block(docs: pa.Table, target: pa.Table) -> pa.Table:
 
 
 def _score_block(models):
-    """Losses of a block's documents, given the counts of its other words and,
-    without counts, the ids of its target documents."""
+    """Losses of a block's documents, given the counts of its words without a
+    number and, as rows without counts, the ids of its target documents."""
 
     def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        target, background, of_target, of_all, distinct = models.value
-        listed = known.filter(pc.is_valid(known["n"])).sort_by("key")
+        target, background, of_target, of_all, distinct, numbered = models.value
+        listed = known.filter(pc.is_valid(known["n"]))
         chosen = pc.is_in(docs["doc_id"], value_set=known.filter(pc.is_null(known["n"]))["key"], skip_nulls=True).to_numpy()
-        words, owner = _others(docs)
-        at = np.searchsorted(listed["key"].to_numpy(), words)
-        everywhere, elsewhere = listed["n"].to_numpy()[at] / max(of_all, 1), listed["t"].to_numpy()[at]
+        keys, n, t = (np.concatenate((a, listed[c].to_numpy())) for a, c in zip((np.arange(NUMBERED), *numbered), ("key", "n", "t"), strict=True))
+        order, tokens = np.argsort(keys), docs["tokens"].to_pylist()
+        words, owner = _joined([np.concatenate((_numbered(a), np.frombuffer(b, dtype=np.int64))) for a, b in zip(tokens, docs["others"].to_pylist(), strict=True)])
+        at = order[np.searchsorted(keys[order], words)]
+        everywhere, elsewhere = n[at] / max(of_all, 1), t[at]
         # A target document must not be recognised by its own words.
         for doc in np.flatnonzero(chosen):
             own = slice(*np.searchsorted(owner, [doc, doc + 1]))
@@ -194,8 +212,7 @@ def _score_block(models):
         near = -np.log((elsewhere + distinct * everywhere) / (of_target + distinct))
         near, far = (np.bincount(owner, weights=w, minlength=docs.num_rows) for w in (near, -np.log(everywhere)))
         sizes = np.zeros(docs.num_rows, dtype=np.int64)
-        for doc, tokens in enumerate(docs["tokens"].to_pylist()):
-            pairs = _pairs(tokens)
+        for doc, pairs in enumerate(map(_pairs, tokens)):
             sizes[doc] = len(pairs)
             near[doc] += target[pairs].sum(dtype=np.float64)
             far[doc] += background[pairs].sum(dtype=np.float64)
@@ -219,10 +236,11 @@ def score_documents(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     tokenised = stored(with_tokens(texts, vocabulary(counts)).drop("text"), "tokens")
     classes = tokenised.select("doc_id", "tokens")
     target, background = pair_counts_of(classes, ids), pair_counts(classes)
-    of_target, of_all = (int(c.reshape(VOCABULARY, VOCABULARY)[:, 1].sum()) for c in (target, background))
+    table, numbered = VOCABULARY * VOCABULARY, (background[-NUMBERED:], target[-NUMBERED:])
+    of_target, of_all = (int(c[1:table:VOCABULARY].sum()) for c in (target, background))
     distinct = max(counts.count() - (VOCABULARY - 2), 1)
-    models = docs.sparkSession.sparkContext.broadcast((losses(target).ravel(), losses(background).ravel(), of_target, of_all, distinct))
-    blocks = F.lit(int(background.sum()) // BLOCK_WORDS + 1)
+    models = docs.sparkSession.sparkContext.broadcast((losses(target), losses(background), of_target, of_all, distinct, numbered))
+    blocks = F.lit(int(background[:table].sum()) // BLOCK_WORDS + 1)
     own_id = F.pmod(F.xxhash64("doc_id"), blocks)
     dealt = tokenised.withColumn("block", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("tokens"), blocks)).otherwise(own_id))
     chosen = ids.select(own_id.alias("block"), "doc_id")

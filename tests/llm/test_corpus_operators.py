@@ -190,10 +190,11 @@ def test_damaged_records_are_found(spark):
 
 
 def test_losses_match_counts(spark, docs, none, monkeypatch):
-    # Two classes of their own; the other words share one.  Small blocks.
+    # Two words have their own class, one a number; blocks are small.
     monkeypatch.setattr(language_model, "VOCABULARY", 4)
     monkeypatch.setattr(language_model, "BLOCK_WORDS", 5)
-    monkeypatch.setattr(language_model.vocabulary, "__defaults__", (4,))
+    monkeypatch.setattr(language_model, "NUMBERED", 5)
+    monkeypatch.setattr(language_model.vocabulary, "__defaults__", (5,))
     corpus = {1: "a b a b x y x", 2: "b a y z", 3: None, 4: "a x b", 5: "a a b b a"}
     target = {1, 4}
     rows = spark.createDataFrame(list(corpus.items()), "doc_id long, text string")
@@ -238,7 +239,7 @@ def test_counts_of_chosen_documents_are_exact_when_the_filter_is_full(spark, mon
     tokens = language_model.with_tokens(rows, language_model.vocabulary(language_model.word_counts(rows))).drop("others")
     ids = spark.createDataFrame([(i,) for i in [3, 3, 50, 51, 120, 999, None]], "doc_id long")
     exact = language_model.pair_counts(tokens.join(ids, "doc_id", "left_semi"))
-    assert exact.sum() == 12
+    assert exact[: language_model.VOCABULARY**2].sum() == 12
     assert (language_model.pair_counts_of(tokens, ids) == exact).all()
 
 
