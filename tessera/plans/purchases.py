@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,6 +24,7 @@ from tessera.operators.analytics import top_k
 from tessera.operators.cleaning import RepairRules
 from tessera.operators.pairs import item_pairs
 from tessera.operators.quantiles import exact_median
+from tessera.operators.reshape import add_row_index
 from tessera.operators.sessions import sessionize
 from tessera.session import fresh_path, stored, use_utc
 from tessera.sources.csv import read_csv, write_csv
@@ -147,6 +148,27 @@ SELECT d.day, count(*) AS buyers, count(*) FILTER (WHERE d.day = f.first_day) AS
        count(*) FILTER (WHERE d.day > f.first_day) AS returning_buyers
 FROM days d JOIN firsts f USING (user_id) GROUP BY d.day"""
 
+BUYER_ID_REPAIRS_SQL = r"""
+WITH ids AS (SELECT user_id, count(*) AS n FROM purchases WHERE user_id IS NOT NULL GROUP BY user_id),
+trimmed AS (
+  SELECT user_id, n, lower(regexp_replace(user_id, '^\s+|\s+$', '', 'g')) AS id
+  FROM ids WHERE NOT regexp_full_match(user_id, '[0-9a-f]{8}')),
+proposals AS (
+  SELECT user_id, n, CASE WHEN length(id) = 10 AND id LIKE '%00' THEN left(id, 8) ELSE id END AS id FROM trimmed)
+SELECT p.user_id, p.n, CASE WHEN regexp_full_match(p.id, '[0-9a-f]{8}') THEN p.id END AS proposed,
+       CASE WHEN regexp_full_match(p.id, '[0-9a-f]{8}') THEN coalesce(i.n, 0) ELSE 0 END AS n_proposed
+FROM proposals p LEFT JOIN ids i ON i.user_id = p.id"""
+
+BUYER_SEGMENTS_SQL = "WITH " + CLEAN_CTE + """,
+buyers AS (
+  SELECT user_id, max(CAST(timestamp AS DATE)) AS last_day, count(*) AS n,
+         CAST(coalesce(sum(CAST(round(price * 100) AS BIGINT)), 0) AS BIGINT) AS spend_cents
+  FROM clean WHERE timestamp IS NOT NULL AND user_id <> '00000000' GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INT) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n) - 1) // count(*) OVER () AS INT) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend_cents) - 1) // count(*) OVER () AS INT) AS monetary
+FROM buyers"""
+
 # --------------------------------------------------------------------------
 # Cleaning.
 
@@ -355,3 +377,48 @@ def items_bought_together(spark: SparkSession, folder: str, k: int = 50) -> Data
     bound = pair_counts(popular).orderBy(*order).limit(k).agg(F.min("baskets").alias("low"), F.count(F.lit(1)).alias("n")).first()
     low = bound["low"] if bound["n"] == k else 1
     return top_k(pair_counts(support.where(F.col("_s") >= low)).where(F.col("baskets") >= low), order, k)
+
+
+def buyer_id_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed buyer ids, and the well-formed id that each stands for.
+
+    Finds candidates for the repair rules: stray white space, upper case and
+    an appended ``00``.  ``n_proposed`` tells how often the proposed id
+    itself occurs; without a well-formed proposal it is 0.
+    """
+    ids = read_table(spark, folder, "purchases").where("user_id is not null").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    well_formed = lambda c: F.regexp_like(c, F.lit(r"\A[0-9a-f]{8}\z"))
+    tidy = F.lower(F.regexp_replace("user_id", r"\A\s+|\s+\z", ""))
+    tidy = F.when((F.length(tidy) == 10) & F.endswith(tidy, F.lit("00")), F.left(tidy, F.lit(8))).otherwise(tidy)
+    malformed = ids.where(~well_formed(F.col("user_id"))).withColumn("proposed", F.when(well_formed(tidy), tidy))
+    known = ids.select(F.col("user_id").alias("proposed"), F.col("n").alias("_n"))
+    return malformed.join(known, "proposed", "left").select("user_id", "n", "proposed", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_proposed"))
+
+
+def _score(buyers: DataFrame, measure: str, total: int, groups: int = 5) -> Column:
+    """1 plus the whole part of ``groups`` times the share of buyers below.
+
+    A value is in a higher group once it exceeds the buyer at that group's
+    edge, so ordering the buyers once and reading the few edges is enough.
+    """
+    edges = [-(-k * total // groups) - 1 for k in range(1, groups)]
+    ordered = add_row_index(buyers.select(measure, "user_id"), [measure, "user_id"], "_at")
+    at = {r["_at"]: r[measure] for r in ordered.where(F.col("_at").isin(edges)).collect()}
+    return sum((F.col(measure) > F.lit(at[e])).cast("int") for e in edges if e in at) + F.lit(1)
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored 1 to 5 by recency, frequency and spend.
+
+    Equal values get equal scores.  Rows without a time or a buyer are left
+    out; spend is summed in whole cents, refunds as negative amounts.
+    """
+    cents = F.round(F.col("price") * 100).cast("bigint")
+    rows = timed(spark, folder).where(F.col("user_id") != "00000000")
+    buyers = rows.groupBy("user_id").agg(
+        F.to_date(F.max("timestamp")).alias("last_day"), F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(cents), F.lit(0)).cast("bigint").alias("spend_cents")
+    )
+    buyers = stored(buyers, "buyers")
+    total = buyers.count()
+    scores = {"recency": "last_day", "frequency": "n", "monetary": "spend_cents"}
+    return buyers.select("*", *[_score(buyers, measure, total).cast("int").alias(name) for name, measure in scores.items()])
