@@ -14,10 +14,11 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.timeseries import cumulative_to_delta
 from tessera.plans import purchases as purchase_jobs
 from tessera.plans import ratings as rating_jobs
 from tessera.plans import series as series_jobs
-from tessera.session import fresh_path, use_utc
+from tessera.session import fresh_path, stored, use_utc
 from tessera.sources.csv import read_csv, read_csv_inferred, write_csv, write_single_csv
 from tessera.sources.jdbc import read_jdbc, read_partitioned, stage_indexed, write_partitioned
 from tessera.sources.landing import land_csv
@@ -97,6 +98,26 @@ def wide_series_from_urls(spark: SparkSession, sources: dict[str, str], schema)
     return read_csv_urls(spark, sources, schema)
 
 
+def published_series(spark: SparkSession, sources: dict[str, str], schema, country: str = "Thailand", out: str | None = None) -> DataFrame:
+    """Daily job: measure files at ``{measure: url}`` -> global export -> country export.
+
+    Takes any number of measures; the first gives the locations and days.
+    Every file is fetched once.  Both exports are CSV with a header and
+    replace the earlier ones; the country export adds the daily increment of
+    each measure.  Returns the global export as read back.
+    """
+    use_utc(spark)
+    root = out or fresh_path(spark, "published_series")
+    files = stored(wide_series_from_urls(spark, sources, schema), "fetched")
+    wide = {name: files.where(F.col("measure") == name).drop("measure") for name in sources}
+    typed = series_jobs.type_staged(series_jobs.stage(wide, position="pos"))
+    write_csv(typed, f"{root}/global")
+    typed = read_csv(spark, f"{root}/global", typed.schema)
+    increments = {name: f"{name}_today" for name in sources}
+    write_csv(cumulative_to_delta(typed.where(F.col("Country") == country), increments, ["Date", "index"], series_jobs.SERIES_KEY), f"{root}/country")
+    return typed
+
+
 NUMBERED_MOVIES_STAGE_SQL = "SELECT CAST(row_number() OVER (ORDER BY movieId) - 1 AS BIGINT) AS index, movieId, title, genres FROM movies"
 
 

@@ -275,16 +275,9 @@ def stage(measures: Mapping[str, DataFrame], position: str | None = None) -> Dat
 
 def type_staged(staged: DataFrame) -> DataFrame:
     """Totals to 32-bit integers (NULL when out of range), labels to midnight timestamps."""
-    return staged.select(
-        "index",
-        "Province_and_State",
-        "Country",
-        "Lat",
-        "Long",
-        parse_short_date("Date").alias("Date"),
-        F.col("Confirmed").try_cast("int").alias("Confirmed"),
-        F.col("Death").try_cast("int").alias("Death"),
-    )
+    ids = ["index", "Province_and_State", "Country", "Lat", "Long"]
+    measures = [c for c in staged.columns if c not in (*ids, "Date")]
+    return staged.select(*ids, parse_short_date("Date").alias("Date"), *[F.col(m).try_cast("int").alias(m) for m in measures])
 
 
 def add_increments(typed: DataFrame) -> DataFrame:
