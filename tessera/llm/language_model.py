@@ -1,18 +1,15 @@
 """Cross-entropy difference of documents under two language models.
 
 A target model is trained on documents marked good, a background model on all
-documents (Moore and Lewis, 2010).  Both know every word of the corpus and are
-smoothed alike, so their losses can be compared token by token: the mean
-difference says how much more a document looks like the target than like the
-corpus at large.
-
-The models are class-based bigrams.  Each frequent word is a class of its own
-and all other words share one; the chance of a word is that of its class after
-the class before it, times that of the word within its class.  The table of
-classes and the counts of the commoner words are small and sent to every task.
-The counts of all rarer words grow with the corpus, so they are never gathered:
-documents are dealt into blocks, and each block receives the counts of the
-words that stand in it.
+documents (Moore and Lewis, 2010).  Both are bigram models over every word of
+the corpus and are smoothed alike, so their losses can be compared token by
+token: the mean difference says how much more a document looks like the target
+than like the corpus at large.  A document's own words are left out of the
+counts that judge it, or each text would be recognised by its rare pairs.
+
+The counts of words and pairs grow with the corpus, so they are never gathered
+in one place: documents are dealt into blocks, each block sends its own counts
+to the tasks that add them up, and gets back the sums for its own keys only.
 """
 
 from __future__ import annotations
@@ -22,202 +19,135 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import shingles
-from tessera.llm.batches import with_text_columns
-from tessera.session import stored
 from tessera.shipping import ship_by_value
 from tessera.sources.tables import read_table
 
 ship_by_value(__name__)
 
-VOCABULARY = 2048  # classes, with the start of a text (0) and all other words (1)
-NUMBERED = 1 << 16  # classes and commoner words of class 1, two bytes each
-BLOCK_WORDS = 2_000_000
-_PRIOR = 20.0  # tokens' worth of unigram probability in each context
-_FLUSH_WORDS = 2_000_000
-_FILTER_BITS = 1 << 26  # 8 MB
-
-
-def _partial_counts(column: str):
-    """Sums of equal values per task, so that few rows are shuffled."""
-
-    def total(values: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(values), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                waiting.append(_hashes(value) if column == "text" else _countable(value))
-                size += len(waiting[-1])
-                if size >= _FLUSH_WORDS:
-                    yield total(waiting)
-                    waiting, size = [], 0
-        if size:
-            yield total(waiting)
-
-    return run
+BLOCK_WORDS = 1_000_000
+_PRIOR = 20.0  # tokens' worth of single-word probability in each context
+_MARK, _TOTAL = np.uint64(0), np.uint64(1)  # keys of the edge of a text and of all tokens
+_LANE = np.uint64(0xD1342543DE82EF95)
 
 
 def _hashes(text: str | None) -> np.ndarray:
     return shingles.word_hashes((text or "").encode("utf-8", "surrogatepass"))
 
 
-def _pairs(tokens: bytes) -> np.ndarray:
-    """The class of each token with the one before it, as one number."""
-    ids = np.frombuffer(tokens, dtype=np.uint16).astype(np.int64)
-    ids = np.where(ids < VOCABULARY, ids, 1)
-    return np.concatenate(([0], ids[:-1])) * VOCABULARY + ids if len(ids) else ids
-
-
-def _numbered(tokens: bytes) -> np.ndarray:
-    """The tokens that have a number but no class of their own."""
-    ids = np.frombuffer(tokens, dtype=np.uint16).astype(np.int64)
-    return ids[ids >= VOCABULARY]
-
-
-def _countable(tokens: bytes) -> np.ndarray:
-    return np.concatenate((_pairs(tokens), VOCABULARY * VOCABULARY + _numbered(tokens)))
-
-
-def _counted(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(column).mapInArrow(_partial_counts(column), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with their highest bytes first, all of one rank
+    together: small numbers then take little room once Spark compresses them."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word (``key``, its hash) stands in the corpus."""
-    return stored(_counted(docs, "text"), "words")
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
 
 
-def vocabulary(counts: DataFrame, size: int = NUMBERED) -> np.ndarray:
-    """Hashes of the most frequent words, the commonest first."""
-    return counts.orderBy(F.desc("n"), "key").limit(size - 2).toArrow()["key"].to_numpy().view(np.uint64)
+def _counts(data: list[bytes]) -> np.ndarray:
+    """Counts in all and in target documents, one row each."""
+    return np.concatenate([np.empty((2, 0), dtype=np.int64), *[_unpacked(d).view(np.int64).reshape(2, -1) for d in data]], axis=1)
 
 
-def with_tokens(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """Append ``tokens``, two bytes per word of the text for its number (1 if
-    it has none), and ``others``, the hashes of the words without a number."""
-    order = np.argsort(words)
-    shared = docs.sparkSession.sparkContext.broadcast((words[order], (order + 2).astype(np.uint16)))
-
-    def compute(texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
-        (known, numbers), tokens, others = shared.value, [], []
-        for text in texts:
-            hashes = _hashes(text)
-            if not len(known):
-                hashes = hashes[:0]
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hit = known[at] == hashes
-            tokens.append(np.where(hit, numbers[at], np.uint16(1)).tobytes())
-            others.append(hashes[~hit].tobytes())
-        return tokens, others
-
-    return with_text_columns(docs, compute, "tokens binary, others binary")
-
-
-def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id is in ``ids``, and a few others.
-
-    A filter with one bit per hash of an id goes to the tasks.  Its size is
-    fixed; the more ids there are, the more other rows pass.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
-    found = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(bits).toArrow()
-    marks = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
-    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
-    shared, names = rows.sparkSession.sparkContext.broadcast(marks), rows.columns
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """How many words the texts have, and about how many different ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("place").to_numpy()
-            passed = shared.value[at >> 6] >> (at & 63) & 1
-            yield batch.select(names).filter(pa.array(passed == 1))
+            words = np.concatenate([np.empty(0, dtype=np.uint64), *map(_hashes, batch.column(0).to_pylist())])
+            found, counts = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
 
-    return rows.withColumn("place", place).mapInArrow(run, rows.schema)
+    counted = texts.select("text").mapInArrow(run, "key bigint, n bigint")
+    words, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.approx_count_distinct("key", 0.01)).first()
+    return words, distinct
 
 
-def pair_counts(tokenised: DataFrame) -> np.ndarray:
-    """How often each class follows each other one, then how often each
-    numbered word stands in the texts.
+class _Block:
+    """The tokens of some documents: a mark before each text, then its words.
 
-    The size of this table does not depend on that of the corpus.
+    ``keys`` are the distinct words and pairs in order; ``single`` and
+    ``pair`` say which key stands at each token (a mark ends no pair).
     """
-    counted = _counted(tokenised, "tokens").toArrow()
-    table = np.zeros(VOCABULARY * VOCABULARY + NUMBERED, dtype=np.int64)
-    table[counted["key"].to_numpy()] = counted["n"].to_numpy()
-    return table
-
 
-def pair_counts_of(tokenised: DataFrame, ids: DataFrame) -> np.ndarray:
-    """The same for the documents in ``ids``, without moving their tokens.
+    def __init__(self, docs: pa.Table, target: pa.ChunkedArray):
+        words = [_hashes(text) for text in docs["text"].to_pylist()]
+        self.sizes = np.array([len(w) for w in words], dtype=np.int64)
+        self.chosen = pc.is_in(docs["doc_id"], value_set=target, skip_nulls=True).to_numpy()
+        marked = [part for w in words if len(w) for part in (np.array([_MARK]), w)]
+        tokens = np.concatenate([np.empty(0, dtype=np.uint64), *marked])
+        self.lengths = self.sizes + (self.sizes > 0)
+        self.owner = np.repeat(np.arange(len(words)), self.lengths)
+        inside = np.ones(len(tokens), dtype=bool)
+        inside[(np.cumsum(self.lengths) - self.lengths)[self.sizes > 0]] = False
+        self.words = np.flatnonzero(inside)
+        pairs = shingles.mix64(shingles.mix64(tokens[self.words - 1]) * _LANE + tokens[self.words])
+        self.keys, at = np.unique(np.concatenate((tokens, pairs)), return_inverse=True)
+        self.single, self.pair = at[: len(tokens)], at[len(tokens) :]
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key stands in all documents, and in target ones."""
+        both, of_target = np.concatenate((self.single, self.pair)), self.chosen[np.concatenate((self.owner, self.owner[self.words]))]
+        return np.bincount(both, minlength=len(self.keys)), np.bincount(both[of_target], minlength=len(self.keys))
+
+    def own(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token's word, and each pair, stands in its document."""
+        owner = np.concatenate((self.owner, self.owner[self.words]))
+        _, same, times = np.unique(owner * len(self.keys) + np.concatenate((self.single, self.pair)), return_inverse=True, return_counts=True)
+        return times[same[: len(self.single)]], times[same[len(self.single) :]]
+
+
+def _send_counts(parts: int):
+    """A block's keys and counts, divided among ``parts`` ranges of keys."""
+
+    def run(docs: pa.Table, target: pa.Table) -> pa.Table:
+        block = _Block(docs, target["doc_id"])
+        n, t = block.counts()
+        part = ((block.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+        spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        rows = [(int(part[s.start]), _packed(np.diff(block.keys[s], prepend=_MARK)), _packed(np.concatenate((n[s], t[s])))) for s in spans]
+        # The sums over all tokens travel as one more key, to the first range.
+        totals = np.array([block.lengths.sum(), block.lengths[block.chosen].sum()])
+        rows += [(-1, _packed(np.array([_TOTAL])), _packed(totals))] if docs.num_rows else []
+        part, keys, counts = zip(*rows, strict=True) if rows else ((), (), ())
+        at = docs["block"][0].as_py() if docs.num_rows else 0
+        return pa.table({"block": pa.array([at] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()), "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
-    Counts what passes a filter, then takes off the few documents that passed
-    it by chance; only these are joined, so the result is exact.
-    """
-    named, ids = tokenised.where("doc_id is not null"), ids.select("doc_id").where("doc_id is not null")
-    strays = stored(likely_rows(named.select("doc_id"), ids).join(ids, "doc_id", "left_anti").distinct(), "strays")
-    return pair_counts(likely_rows(named, ids)) - pair_counts(likely_rows(named, strays).join(strays, "doc_id", "left_semi"))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """A bigram model's loss (-log probability) per class before and class."""
-    table = counts[: VOCABULARY * VOCABULARY].astype(np.float32).reshape(VOCABULARY, VOCABULARY)
-    single = table.sum(axis=0, dtype=np.float64) + 1
-    single = (single / single.sum()).astype(np.float32)
-    context = table.sum(axis=1, dtype=np.float64).astype(np.float32)
-    table += np.float32(_PRIOR) * single
-    table /= (context + np.float32(_PRIOR))[:, None]
-    return -np.log(table, out=table).ravel()
-
-
-def _joined(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The words of several documents in a row, and whose they are."""
-    return np.concatenate([np.empty(0, dtype=np.int64), *words]), np.repeat(np.arange(len(words)), list(map(len, words)))
+    return run
 
 
-def _count_block(docs: pa.Table, target: pa.Table) -> pa.Table:
-    """How often each word without a number stands in a block, and in its
-    target documents."""
-    words, owner = _joined([np.frombuffer(w, dtype=np.int64) for w in docs["others"].to_pylist()])
-    chosen = pc.is_in(docs["doc_id"], value_set=target["doc_id"], skip_nulls=True).to_numpy()
-    keys, at = np.unique(words, return_inverse=True)
-    n, t = np.bincount(at, minlength=len(keys)), np.bincount(at[chosen[owner]], minlength=len(keys))
-    block = docs["block"][0].as_py() if docs.num_rows else 0
-    return pa.table({"block": pa.array(np.full(len(keys), block), pa.int64()), "key": keys, "n": n.astype(np.int64), "t": t.astype(np.int64)})
+def _add_up(sent: pa.Table) -> pa.Table:
+    """The sums over all blocks, for each block in the order of its keys."""
+    keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in sent["keys"].to_pylist()]
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.stack([np.bincount(at, weights=c).astype(np.int64)[at] for c in _counts(sent["counts"].to_pylist())])
+    ends = np.cumsum([len(k) for k in keys])
+    return sent.select(["block", "part"]).append_column("counts", pa.array([_packed(s.ravel()) for s in np.split(sums, ends[:-1], axis=1)], pa.binary()))
 
 
-def _score_block(models):
-    """Losses of a block's documents, given the counts of its words without a
-    number and, as rows without counts, the ids of its target documents."""
+def _score_block(distinct: int):
+    """Losses of a block's documents, given the sums for its keys and, as rows
+    without counts, the ids of its target documents."""
 
     def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        target, background, of_target, of_all, distinct, numbered = models.value
-        listed = known.filter(pc.is_valid(known["n"]))
-        chosen = pc.is_in(docs["doc_id"], value_set=known.filter(pc.is_null(known["n"]))["key"], skip_nulls=True).to_numpy()
-        keys, n, t = (np.concatenate((a, listed[c].to_numpy())) for a, c in zip((np.arange(NUMBERED), *numbered), ("key", "n", "t"), strict=True))
-        order, tokens = np.argsort(keys), docs["tokens"].to_pylist()
-        words, owner = _joined([np.concatenate((_numbered(a), np.frombuffer(b, dtype=np.int64))) for a, b in zip(tokens, docs["others"].to_pylist(), strict=True)])
-        at = order[np.searchsorted(keys[order], words)]
-        everywhere, elsewhere = n[at] / max(of_all, 1), t[at]
-        # A target document must not be recognised by its own words.
-        for doc in np.flatnonzero(chosen):
-            own = slice(*np.searchsorted(owner, [doc, doc + 1]))
-            _, same, times = np.unique(words[own], return_inverse=True, return_counts=True)
-            elsewhere[own] -= times[same]
-        near = -np.log((elsewhere + distinct * everywhere) / (of_target + distinct))
-        near, far = (np.bincount(owner, weights=w, minlength=docs.num_rows) for w in (near, -np.log(everywhere)))
-        sizes = np.zeros(docs.num_rows, dtype=np.int64)
-        for doc, pairs in enumerate(map(_pairs, tokens)):
-            sizes[doc] = len(pairs)
-            near[doc] += target[pairs].sum(dtype=np.float64)
-            far[doc] += background[pairs].sum(dtype=np.float64)
-        per_word = np.maximum(sizes, 1)
-        return pa.table({"doc_id": docs["doc_id"], "n_tokens": sizes, "target_loss": near / per_word, "background_loss": far / per_word})
+        block = _Block(docs, known.filter(pc.is_null(known["part"]))["doc_id"])
+        sums = _counts(known.filter(pc.is_valid(known["part"])).sort_by("part")["counts"].to_pylist())
+        (own_single, own_pair), words = block.own(), block.words
+        owner, kinds, chance, out = block.owner[words], distinct + 1, 1 / (distinct + 1), []
+        for counts, counted in zip(sums, (np.ones(len(block.chosen), dtype=bool), block.chosen), strict=True):
+            total, counts = counts[:1], counts[1:]
+            single = counts[block.single] - own_single * counted[block.owner]
+            pair = counts[block.pair] - own_pair * counted[owner]
+            others = (total - block.lengths * counted)[owner] if len(words) else owner
+            chance = (single[words] + kinds * chance) / (others + kinds)
+            loss = -np.log((pair + _PRIOR * chance) / (single[words - 1] + _PRIOR))
+            out.append(np.bincount(owner, weights=loss, minlength=docs.num_rows) / np.maximum(block.sizes, 1))
+        return pa.table({"doc_id": docs["doc_id"], "n_tokens": block.sizes, "target_loss": out[1], "background_loss": out[0]})
 
     return run
 
@@ -232,24 +162,15 @@ def score_documents(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     ids = is_target.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id is not null").distinct()
-    counts = word_counts(texts)
-    tokenised = stored(with_tokens(texts, vocabulary(counts)).drop("text"), "tokens")
-    classes = tokenised.select("doc_id", "tokens")
-    target, background = pair_counts_of(classes, ids), pair_counts(classes)
-    table, numbered = VOCABULARY * VOCABULARY, (background[-NUMBERED:], target[-NUMBERED:])
-    of_target, of_all = (int(c[1:table:VOCABULARY].sum()) for c in (target, background))
-    distinct = max(counts.count() - (VOCABULARY - 2), 1)
-    models = docs.sparkSession.sparkContext.broadcast((losses(target), losses(background), of_target, of_all, distinct, numbered))
-    blocks = F.lit(int(background[:table].sum()) // BLOCK_WORDS + 1)
-    own_id = F.pmod(F.xxhash64("doc_id"), blocks)
-    dealt = tokenised.withColumn("block", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("tokens"), blocks)).otherwise(own_id))
+    words, distinct = corpus_size(texts)
+    blocks = words // BLOCK_WORDS + 1
+    own_id = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    dealt = texts.withColumn("block", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(blocks))).otherwise(own_id))
     chosen = ids.select(own_id.alias("block"), "doc_id")
-    words = dealt.select("block", "doc_id", "others").groupBy("block").cogroup(chosen.groupBy("block"))
-    seen = words.applyInArrow(_count_block, "block bigint, key bigint, n bigint, t bigint")
-    everywhere = Window.partitionBy("key")
-    known = seen.select("block", "key", F.sum("n").over(everywhere).alias("n"), F.sum("t").over(everywhere).alias("t"))
-    known = known.unionByName(chosen.withColumnRenamed("doc_id", "key"), allowMissingColumns=True)
-    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block(models), "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
+    sent = dealt.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(_send_counts(blocks), "block bigint, part bigint, keys binary, counts binary")
+    sums = sent.groupBy("part").applyInArrow(_add_up, "block bigint, part bigint, counts binary")
+    known = sums.unionByName(chosen, allowMissingColumns=True)
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block(distinct), "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("background_loss") - F.col("target_loss"))
 
 

@@ -189,60 +189,51 @@ def test_damaged_records_are_found(spark):
     assert fixity.damaged(original.where("false"), original.where("false")).count() == 0
 
 
-def test_losses_match_counts(spark, docs, none, monkeypatch):
-    # Two words have their own class, one a number; blocks are small.
-    monkeypatch.setattr(language_model, "VOCABULARY", 4)
-    monkeypatch.setattr(language_model, "BLOCK_WORDS", 5)
-    monkeypatch.setattr(language_model, "NUMBERED", 5)
-    monkeypatch.setattr(language_model.vocabulary, "__defaults__", (5,))
-    corpus = {1: "a b a b x y x", 2: "b a y z", 3: None, 4: "a x b", 5: "a a b b a"}
-    target = {1, 4}
-    rows = spark.createDataFrame(list(corpus.items()), "doc_id long, text string")
-    found = {r.doc_id: r for r in language_model.score_documents(rows, rows.where("doc_id in (1, 4)")).collect()}
-    split = {i: (t or "").split() for i, t in corpus.items()}
-    label = lambda w: w if w in ("a", "b") else "other"
-    others = {i: Counter(w for w in words if label(w) == "other") for i, words in split.items()}
-    total = lambda ids: sum((others[i] for i in ids), Counter())
-    everywhere = total(corpus)
-
-    def class_loss(words: list[str], ids) -> float:
-        named = [["", *map(label, split[i])] for i in ids]
-        single = Counter(w for t in named for w in t[1:])
-        pairs = Counter(p for t in named for p in zip(t, t[1:]))
-        context = Counter(a for a, _ in pairs.elements())
-        prior = language_model._PRIOR
-        chance = lambda a, b: (pairs[a, b] + prior * (single[b] + 1) / (sum(single.values()) + 4)) / (context[a] + prior)
-        own = ["", *map(label, words)]
-        return sum(-np.log(chance(a, b)) for a, b in zip(own, own[1:]))
-
+def expected_losses(corpus: dict, target: set) -> dict:
+    """Background and target loss of each text from plain counts of the other texts."""
+    split, out = {i: (t or "").split() for i, t in corpus.items()}, {}
+    kinds = len({w for words in split.values() for w in words}) + 1
     for i, words in split.items():
-        rare = [w for w in words if label(w) == "other"]
-        share = {w: everywhere[w] / everywhere.total() for w in rare}
-        elsewhere, kinds = total(target - {i}), len(everywhere)
-        far = class_loss(words, corpus) - sum(np.log(share[w]) for w in rare)
-        near = class_loss(words, target) - sum(np.log((elsewhere[w] + kinds * share[w]) / (total(target).total() + kinds)) for w in rare)
-        assert found[i].n_tokens == len(words)
-        assert found[i].background_loss == pytest.approx(far / max(len(words), 1), rel=1e-4)
-        assert found[i].target_loss == pytest.approx(near / max(len(words), 1), rel=1e-4)
+        chance, losses = lambda w: 1 / kinds, []
+        for ids in (set(corpus) - {i}, target - {i}):
+            marked = [["", *split[j]] for j in ids if split.get(j)]
+            single, pairs = Counter(w for t in marked for w in t), Counter(p for t in marked for p in zip(t, t[1:]))
+            chance = lambda w, base=chance, single=single: (single[w] + kinds * base(w)) / (single.total() + kinds)
+            loss = [-np.log((pairs[a, b] + language_model._PRIOR * chance(b)) / (single[a] + language_model._PRIOR)) for a, b in zip(["", *words], words)]
+            losses.append(sum(loss) / max(len(words), 1))
+        out[i] = losses
+    return out
+
+
+@pytest.mark.parametrize("block_words", [5, 1000])
+def test_losses_match_counts(spark, none, monkeypatch, block_words):
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", block_words)
+    corpus = {1: "a b a b x y x", 2: "b a y z", 3: None, 4: "a x b", 5: "a a b b a", 6: "x y x q"}
+    rows = spark.createDataFrame(list(corpus.items()), "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [1, 4, 4, 999, None]], "doc_id long")
+    found = {r.doc_id: r for r in language_model.score_documents(rows, ids).collect()}
+    for i, (far, near) in expected_losses(corpus, {1, 4}).items():
+        assert found[i].n_tokens == len((corpus[i] or "").split())
+        assert (found[i].background_loss, found[i].target_loss) == pytest.approx((far, near))
     assert language_model.score_documents(none, none).count() == 0
 
 
+def test_pairs_of_rare_words_count(spark):
+    # Made-up texts: the last two hold the same rare words, only one in the order of the target.
+    common = [" ".join(f"c{i}" for i in range(k, k + 400)) for k in range(0, 2800, 400)] * 3
+    rare = [f"r{i}" for i in range(40)]
+    texts = [*common, " ".join(rare), " ".join(rare), " ".join(rare[::-1])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.target_loss for r in language_model.score_documents(rows, rows.where("doc_id = 21")).collect()}
+    assert found[22] < found[23] - 0.1
+
+
 def test_odd_rows_have_finite_losses(spark, docs):
     scores = language_model.score_documents(docs, docs.where("doc_id % 2 = 0"))
     assert scores.count() == docs.count()
     assert scores.where("isnan(difference) or abs(difference) = double('inf') or difference is null").count() == 0
 
 
-def test_counts_of_chosen_documents_are_exact_when_the_filter_is_full(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "_FILTER_BITS", 64)
-    rows = spark.createDataFrame([(i if i else None, f"w{i % 7} w{i % 3} w1") for i in range(200)], "doc_id long, text string")
-    tokens = language_model.with_tokens(rows, language_model.vocabulary(language_model.word_counts(rows))).drop("others")
-    ids = spark.createDataFrame([(i,) for i in [3, 3, 50, 51, 120, 999, None]], "doc_id long")
-    exact = language_model.pair_counts(tokens.join(ids, "doc_id", "left_semi"))
-    assert exact[: language_model.VOCABULARY**2].sum() == 12
-    assert (language_model.pair_counts_of(tokens, ids) == exact).all()
-
-
 def labelled(spark, mark: str):
     """Made-up texts of which every third holds ``mark``."""
     rng = random.Random(4)
