@@ -3,7 +3,7 @@
 Regular expressions propose spans and validators confirm them: address parts
 for IPs, Luhn for cards, digit counts for phone numbers, mod-97 for bank
 accounts (IBAN).  Local phone numbers have no check digits; they count only
-where words just before speak of a phone.  The wide card and phone patterns
+where the text around them speaks of a phone.  The wide card and phone patterns
 join numbers that stand side by side into one match that fails its check, so
 stricter patterns look for cards and phones inside such runs.  Positions are
 in code points, ends exclusive.
@@ -32,7 +32,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 NAMES = {"single_card": "card", "single_phone": "phone", "local_phone": "phone"}
 # What a text must hold for a pattern to match at all.
 _NEEDS = {"email": "@", "phone": "+", "single_phone": "+"}
-_PHONE_WORDS = r"(?i)\b(?:phone|telephone|tel|call|mobile|cell|fax|telefon|anrufen|handy|téléphone|appelez|teléfono|llame|móvil)\b"
+_PHONE_WORDS = r"\b(?:phone|telephone|tel|call|mobile|cell|fax|telefon|anrufen|handy|téléphone|appelez|teléfono|llame|móvil)\b"
+_OTHER_WORDS = r"\b(?:order|invoice|ticket|item|part|bestellung|rechnung|commande|facture|pedido|factura)\b"
+# Of the words before a number the last one decides, of those after it the first.
+_PHONE_BEFORE = rf"(?is){_PHONE_WORDS}(?!.*{_OTHER_WORDS})"
+_PHONE_AFTER = rf"(?is)^(?:(?!{_OTHER_WORDS}).)*?{_PHONE_WORDS}"
 _CONTEXT = 40
 _PROPOSED_SCORE, _CHECKED_SCORE, _CONTEXT_SCORE = 0.4, 0.9, 0.4
 MIN_SCORE = 0.6
@@ -57,7 +61,12 @@ def _mod97(match: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
-def _confirmed(kind: str, match: Column, around: Column) -> Column:
+def _near_phone_words(before: Column, after: Column) -> Column:
+    other = F.regexp_like(before, F.lit(f"(?i){_OTHER_WORDS}"))
+    return F.regexp_like(before, F.lit(_PHONE_BEFORE)) | (~other & F.regexp_like(after, F.lit(_PHONE_AFTER)))
+
+
+def _confirmed(kind: str, match: Column, before: Column, after: Column) -> Column:
     """Whether a proposed span counts, from its validator and its context."""
     size = F.length(_digits(match))
     if kind == "email":
@@ -68,27 +77,34 @@ def _confirmed(kind: str, match: Column, around: Column) -> Column:
         return size.between(14, 19) & _luhn(_digits(match))
     if kind in ("phone", "single_phone"):
         return size.between(10, 15)
-    checked = F.when(_mod97(match), _CHECKED_SCORE).otherwise(0.0) if kind == "iban" else F.lit(_PROPOSED_SCORE)
-    return checked + F.when(F.regexp_like(around, F.lit(_PHONE_WORDS)) & F.lit(kind == "local_phone"), _CONTEXT_SCORE).otherwise(0.0) >= MIN_SCORE
+    if kind == "iban":
+        return F.when(_mod97(match), _CHECKED_SCORE).otherwise(0.0) >= MIN_SCORE
+    return _PROPOSED_SCORE + F.when(_near_phone_words(before, after), _CONTEXT_SCORE).otherwise(0.0) >= MIN_SCORE
 
 
 def _spans(kind: str, order: int) -> Column:
     """Confirmed spans of one kind, from the matches and the text between.
 
     The pieces between matches and the matches themselves alternate, so a
-    running sum of their lengths gives each position.
+    running sum of their lengths gives each position.  Local phone numbers
+    also see the text on both sides, across other matches; a confirmed number
+    speaks of a phone itself, so that long lists are found to their end.
     """
-    pairs = F.arrays_zip(F.col(f"_{kind}_gaps").alias("gap"), F.col(f"_{kind}_found").alias("match"))
+    local = kind == "local_phone"
+    after = [F.col("_after").alias("after")] if local else []
+    pairs = F.arrays_zip(F.col(f"_{kind}_gaps").alias("gap"), F.col(f"_{kind}_found").alias("match"), *after)
     empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,ok:boolean>>")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
-        near = F.right(pair["gap"], F.lit(_CONTEXT))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(NAMES.get(kind, kind)).alias("kind"), end.alias("end"), _confirmed(kind, pair["match"], near).alias("ok"))
-        return F.struct(end.alias("at"), F.when(pair["match"].isNull(), state["out"]).otherwise(F.array_append(state["out"], span)).alias("out"))
+        before = F.right(F.concat(state["before"], pair["gap"]), F.lit(_CONTEXT)) if local else F.lit("")
+        ok = _confirmed(kind, pair["match"], before, pair["after"] if local else F.lit(""))
+        seen = F.concat(before, F.when(ok, " phone ").otherwise(F.coalesce(pair["match"], F.lit("")))) if local else F.lit("")
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(NAMES.get(kind, kind)).alias("kind"), end.alias("end"), ok.alias("ok"))
+        return F.struct(end.alias("at"), seen.alias("before"), F.when(pair["match"].isNull(), state["out"]).otherwise(F.array_append(state["out"], span)).alias("out"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda state: state["out"])
+    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("out")), step, lambda state: state["out"])
     return F.when(F.size(f"_{kind}_found") > 0, F.filter(found, lambda s: s["ok"])).otherwise(empty)
 
 
@@ -108,7 +124,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select(*[docs[c] for c in names], digits.alias("_digits"))
     found = found.select("*", *[F.when(needs[kind], matches[kind]).otherwise(none).alias(f"_{kind}_found") for kind in PATTERNS])
     gaps = [F.when(F.size(f"_{kind}_found") > 0, F.split(text, pattern, -1)).otherwise(none).alias(f"_{kind}_gaps") for kind, pattern in PATTERNS.items()]
-    found = found.select("*", *gaps)
+    after = F.regexp_extract_all(text, F.lit(rf"{PATTERNS['local_phone']}(?=((?s:.{{0,{_CONTEXT}}})))"), F.lit(1))
+    found = found.select("*", *gaps, F.when(F.size("_local_phone_found") > 0, after).otherwise(none).alias("_after"))
     spans = [_spans(kind, i) for i, kind in enumerate(PATTERNS)]
     n = len(BASE_KINDS)
     found = found.select(*names, F.concat(*spans[:n]).alias("_base"), F.concat(*spans[n:]).alias("_more"))

@@ -123,6 +123,10 @@ def test_personal_data_spans(spark, none):
         ("+1 (555) 010-9999 4111111111111111 end", ["phone:0:17", "card:18:34"]),
         ("GB82 WEST 1234 5698 7654 32 GB83 WEST 1234 5698 7654 32", ["iban:0:27"]),
         ("call 555-010-9999 but order 555-010-9998 x", ["phone:5:17"]),
+        ("call 555-010-9999 or 555-010-9998", ["phone:5:17", "phone:21:33"]),
+        ("tel" + ", 555-010-9999" * 6, [f"phone:{5 + 14 * i}:{17 + 14 * i}" for i in range(6)]),
+        ("é🙂 555-010-9999 (mobile)", ["phone:3:15"]),
+        ("order 555-010-9999, call 555-010-9998", ["phone:25:37"]),
         (None, []),
         ("", []),
     ]
