@@ -21,8 +21,8 @@ from tessera.sources.tables import read_table
 ship_by_value(__name__)
 
 MIN_REPEAT_WORDS = 8
-MAX_COVERED_FRACTION = 0.45
-MAX_LONGEST_FRACTION = 0.35
+MAX_COVERED_FRACTION = 0.3
+MAX_LONGEST_FRACTION = 0.15  # decides on passages repeated back to back, whose copies overlap
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _BLANK = " \t\n\v\f\r"
 

@@ -66,6 +66,14 @@ def test_repetition_figures_and_verdicts(docs, none):
     assert repetition.keep_varied(none).count() == 0
 
 
+@pytest.mark.parametrize(("paragraph", "copies", "kept"), [(220, 2, False), (55, 8, False), (10, 20, False), (100, 2, True), (0, 0, True)])
+def test_texts_with_repeated_paragraphs_go(paragraph, copies, kept):
+    # Made-up texts of 1000 words; none has half of its words in repeats.
+    words = [f"w{i}" for i in range(1000 - paragraph * copies)] + [f"p{i}" for i in range(paragraph)] * copies
+    figures = repetition._measure(" ".join(words))
+    assert (figures[-2], figures[-1]) == (False, kept)
+
+
 def shingle_groups(rows: list, width: int) -> dict:
     """Set sizes and components from all pairs."""
     sets, group = {}, {}
