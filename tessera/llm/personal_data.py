@@ -112,8 +112,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """Append ``pii``: confirmed spans (start, order, kind, end, ok), by
     start, then kind in the order of ``PATTERNS``.
 
-    Spans of the ``BASE_KINDS`` may overlap each other; the others are left
-    out where they touch one of those.  Null
+    Spans may overlap; those not of the ``BASE_KINDS`` are left out where one
+    of these covers them whole.  Null
     and empty texts have none.  A column named ``pii`` is replaced.
     """
     text, none = F.coalesce(F.col("text"), F.lit("")), F.array().cast("array<string>")
@@ -129,8 +129,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     spans = [_spans(kind, i) for i, kind in enumerate(PATTERNS)]
     n = len(BASE_KINDS)
     found = found.select(*names, F.concat(*spans[:n]).alias("_base"), F.concat(*spans[n:]).alias("_more"))
-    touches = lambda s: F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    every = F.concat("_base", F.filter("_more", lambda s: ~touches(s)))
+    within = lambda s: F.exists("_base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
+    every = F.concat("_base", F.filter("_more", lambda s: ~within(s)))
     return found.select(*names, F.array_sort(every).alias("pii"))
 
 

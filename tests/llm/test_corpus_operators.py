@@ -135,14 +135,15 @@ def test_personal_data_spans(spark, none):
         ("tel" + ", 555-010-9999" * 6, [f"phone:{5 + 14 * i}:{17 + 14 * i}" for i in range(6)]),
         ("é🙂 555-010-9999 (mobile)", ["phone:3:15"]),
         ("order 555-010-9999, call 555-010-9998", ["phone:25:37"]),
+        ("to GB38WEST12345698765448 now", ["iban:3:25", "card:11:25"]),
         (None, []),
         ("", []),
     ]
     found = personal_data.with_personal_data(spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(rows)], "doc_id int, text string, pii string"))
     listed = found.orderBy("doc_id").select(F.transform("pii", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))).collect()
     assert [r[0] for r in listed] == [spans for _, spans in rows]
-    masked = personal_data.mask_personal_data(spark.createDataFrame([("mail a.b@c.example!", 1), (None, 2)], "text string, n int"))
-    assert sorted(map(tuple, masked.collect()), key=lambda r: r[1]) == [("mail [email]!", 1), (None, 2)]
+    masked = personal_data.mask_personal_data(spark.createDataFrame([("mail a.b@c.example!", 1), (None, 2), ("to GB38WEST12345698765448 now", 3)], "text string, n int"))
+    assert sorted(map(tuple, masked.collect()), key=lambda r: r[1]) == [("mail [email]!", 1), (None, 2), ("to [iban] now", 3)]
     assert personal_data.mask_personal_data(none).count() == 0
 
 
