@@ -4,7 +4,8 @@ Each record of an archive is hashed at its byte offset.  The records of an
 offset range are hashed together, ranges are joined sixteen at a time, and so
 on up to one root per archive.  Replicas with equal roots are equal.  For the
 others only the ranges whose hashes differ are followed down, so the records
-compared in the end are those of the damaged ranges.
+compared in the end are those of the damaged ranges.  There records are matched
+by content, since one that was cut or lost moves all later ones.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tessera.session import stored
 RANGE_BYTES = 1 << 18
 FANOUT = 16
 _KEYS = ["archive", "part"]
+_URI = r"(?i)\A(?:[^\r\n]++\r?\n)*?WARC-Target-URI:[\x20\t]*([^\r\n]*)"
 
 
 def warc_record(uri: Column, payload: Column) -> Column:
@@ -41,9 +43,9 @@ def _digest(parts: Column) -> Column:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """archive, offset, size and digest of each record (archive, offset, record)."""
+    """archive, offset, size, digest and target URI of each record (archive, offset, record)."""
     content = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
-    return stored(records.select("archive", F.col("offset").cast("bigint").alias("offset"), F.octet_length(content).alias("size"), F.sha2(content, 256).alias("digest")), "records")
+    return stored(records.select("archive", F.col("offset").cast("bigint").alias("offset"), F.octet_length(content).alias("size"), F.sha2(content, 256).alias("digest"), F.regexp_extract(content.cast("string"), _URI, 1).alias("uri")), "records")
 
 
 def tree(hashes: DataFrame, levels: int) -> list[DataFrame]:
@@ -69,10 +71,10 @@ def damaged(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Both have archive, offset and record (text or bytes; null counts as
     empty); other columns are left aside.  Returns archive, offset, both
-    digests and ``status``: altered, missing or added.  A record that changed
-    its length moves those after it, which then count as missing at their old
-    offset and added at the new one.  Records that stand twice at one offset
-    are compared as a set.  Equal replicas give no rows.
+    digests and ``status``: altered, missing or added.  Records that only moved
+    are sound.  What is left on both sides is paired by target URI, or by
+    offset where a record names none; ``offset`` is that in the original, for
+    added records that in the replica.  Equal replicas give no rows.
     """
     left, right = record_hashes(original), record_hashes(replica)
     end = max(side.agg(F.max("offset")).first()[0] or 0 for side in (left, right))
@@ -87,10 +89,20 @@ def damaged(original: DataFrame, replica: DataFrame) -> DataFrame:
         suspects = _differing(below(near), below(far))
     suspects = stored(suspects, "suspects")
 
-    def records(side: DataFrame, name: str) -> DataFrame:
+    def numbered(side: DataFrame, key: str) -> DataFrame:
+        """Number the records of an archive that have the same ``key``."""
+        return side.withColumn("copy", F.row_number().over(Window.partitionBy("archive", key).orderBy("offset", "digest")))
+
+    def records(side: DataFrame) -> DataFrame:
         inside = side.withColumn("part", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, _KEYS, "left_semi")
-        return inside.groupBy("archive", "offset").agg(F.array_join(F.array_sort(F.collect_set("digest")), ",").alias(name))
+        return numbered(inside.select("archive", "offset", "digest", "uri"), "digest")
+
+    def unmatched(side: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        rest = side.join(other.select("archive", "digest", "copy"), ["archive", "digest", "copy"], "left_anti")
+        named = rest.withColumn("name", F.when(F.col("uri") == "", F.col("offset").cast("string")).otherwise(F.col("uri")))
+        return numbered(named, "name").select("archive", "name", "copy", F.col("digest").alias(name), F.col("offset").alias(f"{name}_at"))
 
-    both = records(left, "expected").join(records(right, "found"), ["archive", "offset"], "full")
+    near, far = records(left), records(right)
+    both = unmatched(near, far, "expected").join(unmatched(far, near, "found"), ["archive", "name", "copy"], "full")
     status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added").otherwise("altered")
-    return both.where(~F.col("expected").eqNullSafe(F.col("found"))).select("archive", "offset", "expected", "found", status.alias("status"))
+    return both.select("archive", F.coalesce("expected_at", "found_at").alias("offset"), "expected", "found", status.alias("status"))

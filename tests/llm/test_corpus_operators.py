@@ -202,6 +202,18 @@ def test_damaged_records_are_found(spark):
     assert fixity.damaged(original.where("false"), original.where("false")).count() == 0
 
 
+def test_records_after_a_cut_or_lost_one_are_sound(spark):
+    # Made-up records; the replica lacks two and has one cut short, so all later ones moved.
+    uri = F.concat(F.lit("http://a.example/"), F.col("id").cast("string"))
+    pages = spark.range(600).select((F.col("id") % 3).alias("archive"), "id", fixity.warc_record(uri, F.repeat(F.sha2(F.col("id").cast("string"), 256), 90)).alias("record"))
+    cut = F.when(F.col("id") == 77, F.expr("left(record, length(record) - 9)")).otherwise(F.col("record"))
+    original = fixity.with_offsets(pages, "id")
+    replica = fixity.with_offsets(pages.where("id not in (30, 200)").withColumn("record", cut), "id")
+    found = fixity.damaged(original, replica)
+    assert found.count() == 3
+    assert sorted((r.id, r.status) for r in found.join(original, ["archive", "offset"]).collect()) == [(30, "missing"), (77, "altered"), (200, "missing")]
+
+
 def expected_losses(corpus: dict, target: set) -> dict:
     """Background and target loss of each text from plain counts of the other texts."""
     split, out = {i: (t or "").split() for i, t in corpus.items()}, {}
