@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -44,3 +45,21 @@ def with_text_columns(docs: DataFrame, compute: Callable[[list[str | None]], Seq
                 yield pa.RecordBatch.from_arrays([*piece.columns, *columns], names=[*kept, *added.names])
 
     return source.mapInArrow(run, T.StructType([*source.schema.fields, *added.fields]))
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Tables of consecutive rows that agree in the first ``keys`` columns."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        if not len(table):
+            continue
+        columns = [table.column(i).to_numpy() for i in range(keys)]
+        edges = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        starts = [0, *edges.tolist()]
+        for start, end in zip(starts, starts[1:]):
+            yield table.slice(start, end - start)
+        held = table.slice(starts[-1])
+    if held is not None and len(held):
+        yield held
