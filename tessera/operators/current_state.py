@@ -1,11 +1,10 @@
 """A current-state table kept up to date by merging batches by key.
 
-The table lives in a folder of versions plus a log of merged batches.  A
-merge reduces the batch to one row per key, combines it with the current
-version by key and writes the next version; appending the batch to the log
-is the commit.  A batch already in the log is skipped, so replaying a batch
-(after a failure, or by mistake) changes nothing, and a crash before the
-commit leaves the previous version current.
+A merge reduces the batch to one row per key, combines it with the stored
+rows of the buckets that it touches and rewrites only these.  A batch that has
+been merged is skipped, so replaying it (after a failure, or by mistake)
+changes nothing, and a crash before the commit leaves the previous version
+current.
 
 The combine step must be associative and commutative, so that merging
 batches in any grouping and order gives the same table.
@@ -15,18 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_LOG_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("version", LongType(), False)])
+from tessera.operators.bucketed_table import BucketedTable
+from tessera.session import stored
 
 
 class CurrentStateTable:
     """Keyed state stored under ``path``.
 
     ``reduce`` turns rows into one row per key (it is applied to a batch, and
-    to the union of the current version with a reduced batch); ``finish``
+    to the union of the stored rows with a reduced batch); ``finish``
     turns the stored form into the published form.
     """
 
@@ -37,51 +35,25 @@ class CurrentStateTable:
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
         finish: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: int = 16,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
+        self.table = BucketedTable(spark, path, keys, buckets)
         self.reduce = reduce
         self.finish = finish or (lambda df: df)
 
-    def _log(self) -> list[tuple[str, int]]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log").collect()
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        return [(r.batch_id, r.version) for r in rows]
-
-    def merged_batches(self) -> set[str]:
-        return {b for b, _ in self._log()}
-
-    def version(self) -> int:
-        return max((v for _, v in self._log()), default=0)
-
-    def _stored(self, version: int) -> DataFrame | None:
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v{version:010d}")
-
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch; returns False when the batch was merged before."""
-        log = self._log()
-        if batch_id in {b for b, _ in log}:
+        if self.table.has(batch_id):
             return False
-        current = max((v for _, v in log), default=0)
-        reduced = self.reduce(batch)
-        stored = self._stored(current)
-        combined = reduced if stored is None else self.reduce(stored.unionByName(reduced))
-        nxt = current + 1
-        combined.write.mode("overwrite").parquet(f"{self.path}/v{nxt:010d}")
-        entry = self.spark.createDataFrame([(batch_id, nxt)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        reduced = stored(self.reduce(batch), "merged_batch")
+        touched = self.table.touched(reduced)
+        current = self.table.read(touched)
+        self.table.replace(reduced if current is None else self.reduce(current.unionByName(reduced)), touched, batch_id)
         return True
 
     def read(self) -> DataFrame:
         """The published table at the current version."""
-        stored = self._stored(self.version())
-        if stored is None:
-            raise ValueError(f"no batch has been merged into {self.path}")
-        return self.finish(stored)
+        rows = self.table.read()
+        if rows is None:
+            raise ValueError(f"no batch has been merged into {self.table.path}")
+        return self.finish(rows)

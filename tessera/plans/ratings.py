@@ -30,6 +30,7 @@ from tessera.functions.columns import (
 from tessera.functions.text import fold_title, split_genres
 from tessera.operators.analytics import mean_of, rating_totals, top_k, top_k_per_group
 from tessera.operators.current_state import CurrentStateTable
+from tessera.operators.history import with_earlier_mean
 from tessera.operators.ordering import prior_max
 from tessera.operators.sessions import sessionize
 import hashlib
@@ -67,6 +68,13 @@ movie_genres AS (
 
 LOAD_RATINGS_SQL = "WITH " + TYPED_RATINGS_CTE + "\nSELECT userId, movieId, rating, timestamp FROM typed"
 
+RATINGS_WITH_HISTORY_SQL = "WITH " + TYPED_RATINGS_CTE + """
+SELECT userId, movieId, rating, timestamp, count(rating) OVER m AS movie_n, avg(rating) OVER m AS movie_avg,
+       count(rating) OVER u AS user_n, avg(rating) OVER u AS user_avg
+FROM typed WHERE timestamp IS NOT NULL AND movieId <> ''
+WINDOW m AS (PARTITION BY movieId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       u AS (PARTITION BY userId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)"""
+
 MOST_RATED_TITLES_SQL = "WITH " + JOINED_CTE + """
 SELECT title, count(timestamp) AS qty_ratings, avg(rating) AS avg_rating
 FROM joined GROUP BY title
@@ -499,6 +507,17 @@ def user_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ratings_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every timed rating beside what its movie and its rater had received and given until then.
+
+    Ratings that break with the past stand out, and no figure depends on later
+    ratings.
+    """
+    rows = joinable(typed_ratings(spark, folder)).where(F.col("timestamp").isNotNull())
+    rows = with_earlier_mean(rows, "movieId", "timestamp", "rating", "movie_n", "movie_avg")
+    return with_earlier_mean(rows, "userId", "timestamp", "rating", "user_n", "user_avg")
+
+
 def rating_retention(spark: SparkSession, folder: str, horizons: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
     """Share of raters still rating 30, 90 and 365 days after their first rating, per first-rating month.
 
