@@ -19,7 +19,8 @@ from tessera.plans import purchases as purchase_jobs
 from tessera.plans import ratings as rating_jobs
 from tessera.plans import series as series_jobs
 from tessera.session import fresh_path, stored, use_utc
-from tessera.sources.csv import read_csv, read_csv_inferred, write_csv, write_single_csv
+from tessera.sources.csv import read_csv_dataset, read_csv_inferred, write_csv, write_single_csv
+from tessera.sources.csv_records import read_large_csv
 from tessera.sources.jdbc import read_jdbc, read_partitioned, stage_indexed, write_partitioned
 from tessera.sources.landing import land_csv
 from tessera.sources.tables import read_text_table
@@ -41,7 +42,16 @@ def movies_csv_roundtrip(spark: SparkSession, folder: str, target: str | None =
     """Write the movie catalogue as CSV with a header (replacing the folder) and read it back as text."""
     target = target or fresh_path(spark, "movies_csv")
     write_csv(read_text_table(spark, folder, "movies"), target)
-    return read_csv(spark, target, MOVIES_SCHEMA, multi_line=True)
+    return read_csv_dataset(spark, target, MOVIES_SCHEMA)
+
+
+def multiline_import(spark: SparkSession, file: str, schema: str = MOVIES_SCHEMA) -> DataFrame:
+    """Load one large CSV file whose values hold line breaks, in parallel.
+
+    ``line`` is the line of the file where each record starts.
+    """
+    rows = read_large_csv(spark, file, schema)
+    return rows.select(F.col("_line").alias("line"), *[c for c in rows.columns if c not in ("_file", "_line")])
 
 
 def ratings_store_roundtrip(
@@ -70,7 +80,7 @@ def ratings_report(spark: SparkSession, folder: str, out: str | None = None, k:
     )
     report = rating_jobs.most_rated(spark.read.parquet(ratings_path), spark.read.parquet(movies_path), k)
     write_single_csv(report, f"{root}/report")
-    return read_csv(spark, f"{root}/report", REPORT_SCHEMA)
+    return read_csv_dataset(spark, f"{root}/report", REPORT_SCHEMA)
 
 
 def series_report(spark: SparkSession, folder: str, country: str = "Thailand", out: str | None = None) -> DataFrame:
@@ -83,10 +93,10 @@ def series_report(spark: SparkSession, folder: str, country: str = "Thailand", o
     root = out or fresh_path(spark, "series_report")
     staged = series_jobs.stage_series(spark, folder, f"{root}/staged")
     write_csv(series_jobs.type_staged(staged), f"{root}/global")
-    typed = read_csv(spark, f"{root}/global", series_jobs.TYPED_SCHEMA)
+    typed = read_csv_dataset(spark, f"{root}/global", series_jobs.TYPED_SCHEMA)
     result = series_jobs.country_increments(typed, country)
     write_csv(result, f"{root}/country")
-    return read_csv(spark, f"{root}/country", result.schema)
+    return read_csv_dataset(spark, f"{root}/country", result.schema)
 
 
 def wide_series_from_urls(spark: SparkSession, sources: dict[str, str], schema) -> DataFrame:
@@ -112,7 +122,7 @@ def published_series(spark: SparkSession, sources: dict[str, str], schema, count
     wide = {name: files.where(F.col("measure") == name).drop("measure") for name in sources}
     typed = series_jobs.type_staged(series_jobs.stage(wide, position="pos"))
     write_csv(typed, f"{root}/global")
-    typed = read_csv(spark, f"{root}/global", typed.schema)
+    typed = read_csv_dataset(spark, f"{root}/global", typed.schema)
     increments = {name: f"{name}_today" for name in sources}
     write_csv(cumulative_to_delta(typed.where(F.col("Country") == country), increments, ["Date", "index"], series_jobs.SERIES_KEY), f"{root}/country")
     return typed
@@ -167,7 +177,7 @@ def daily_run(spark: SparkSession, files: str, out: str) -> DataFrame:
         "ratings": spark.read.parquet(f"{out}/ratings/tables/ratings"),
         "most_rated_titles": report,
         "clean_purchases": clean,
-        "type_series": read_csv(spark, f"{out}/series/global", series_jobs.TYPED_SCHEMA),
+        "type_series": read_csv_dataset(spark, f"{out}/series/global", series_jobs.TYPED_SCHEMA),
         "country_daily_increments": country,
     }
     return reduce(DataFrame.unionByName, [_stored_size(df, name) for name, df in outputs.items()])

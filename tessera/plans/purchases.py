@@ -26,8 +26,9 @@ from tessera.operators.pairs import item_pairs
 from tessera.operators.quantiles import exact_median
 from tessera.operators.reshape import add_row_index
 from tessera.operators.sessions import sessionize
+from tessera.operators.spelling import likely_meant
 from tessera.session import fresh_path, stored, use_utc
-from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.csv import read_csv_dataset, write_csv
 from tessera.sources.tables import read_table
 
 # The purchase log's repair rules: exact, case-sensitive replacements, and
@@ -207,7 +208,7 @@ def clean_purchases(spark: SparkSession, folder: str, out: str | None = None, ru
     use_utc(spark)
     out = out or fresh_path(spark, "purchases", "clean")
     write_csv(clean_log(read_table(spark, folder, "purchases"), load_rules(rules)), out)
-    return read_csv(spark, out, CLEAN_SCHEMA)
+    return read_csv_dataset(spark, out, CLEAN_SCHEMA)
 
 
 def purchase_repair_audit(spark: SparkSession, folder: str, rules: dict | str | None = None) -> DataFrame:
@@ -407,6 +408,15 @@ def _score(buyers: DataFrame, measure: str, total: int, groups: int = 5) -> Colu
     return sum((F.col(measure) > F.lit(at[e])).cast("int") for e in edges if e in at) + F.lit(1)
 
 
+def misspelt_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Country values that are probably misspelt, with the value each one stands for.
+
+    Meant for extending the repair rules; values are compared exactly.
+    """
+    counts = read_table(spark, folder, "purchases").where(F.col("Country").isNotNull()).groupBy("Country").agg(F.count(F.lit(1)).alias("n"))
+    return likely_meant(counts, "Country", "n")
+
+
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer scored 1 to 5 by recency, frequency and spend.
 

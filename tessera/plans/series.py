@@ -30,7 +30,7 @@ from tessera.operators.analytics import top_k_per_group
 from tessera.operators.reshape import with_file_position
 from tessera.operators.timeseries import cumulative_to_delta, day_number
 from tessera.session import fresh_path, use_utc
-from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.csv import read_csv_dataset, write_csv
 from tessera.sources.tables import read_table
 
 SERIES_KEY = ["Province_and_State", "Country"]
@@ -317,7 +317,7 @@ def type_series(spark: SparkSession, folder: str, export: str | None = None) ->
     """
     export = export or fresh_path(spark, "series", "global")
     write_csv(typed_series(spark, folder), export)
-    return read_csv(spark, export, TYPED_SCHEMA)
+    return read_csv_dataset(spark, export, TYPED_SCHEMA)
 
 
 def country_increments(typed: DataFrame, country: str) -> DataFrame:
@@ -336,7 +336,7 @@ def country_daily_increments(spark: SparkSession, folder: str, country: str = "T
     typed = type_series(spark, folder, f"{root}/global")
     result = country_increments(typed, country)
     write_csv(result, f"{root}/country")
-    return read_csv(spark, f"{root}/country", result.schema)
+    return read_csv_dataset(spark, f"{root}/country", result.schema)
 
 
 def all_daily_increments(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.sources.csv import read_csv
+from tessera.sources.csv_records import read_large_csv
 from tessera.sources.tables import table_path
 
 # Columns that are not text; in the wide files every other column is a day.
@@ -24,7 +23,10 @@ def typed_columns(raw: DataFrame, table: str) -> DataFrame:
     kinds = dict(TYPED[table])
     if table.endswith("_wide"):
         kinds = {c: "bigint" for c in raw.columns if c not in _WIDE_TEXT} | kinds
-    return raw.select(*[F.col(c).try_cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in raw.columns])
+    # As SQL text: a wide file has hundreds of columns, and each Column call
+    # costs a round trip.
+    quoted = {c: "`" + c.replace("`", "``") + "`" for c in raw.columns}
+    return raw.selectExpr(*[f"TRY_CAST({quoted[c]} AS {kinds[c]}) AS {quoted[c]}" if c in kinds else quoted[c] for c in raw.columns])
 
 
 def land_csv(spark: SparkSession, files: str, folder: str) -> list[str]:
@@ -34,8 +36,7 @@ def land_csv(spark: SparkSession, files: str, folder: str) -> list[str]:
     Existing tables in ``folder`` are replaced.  Returns the table names.
     """
     for table in TYPED:
-        raw = read_csv(spark, f"{files.rstrip('/')}/{table}.csv")
-        place = [F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_b"), F.monotonically_increasing_id().alias("_r")]
-        ordered = raw.select("*", *place).orderBy("_f", "_b", "_r").drop("_f", "_b", "_r")
+        raw = read_large_csv(spark, f"{files.rstrip('/')}/{table}.csv")
+        ordered = raw.orderBy("_file", "_line").drop("_file", "_line")
         typed_columns(ordered, table).write.mode("overwrite").parquet(table_path(folder, table))
     return list(TYPED)
