@@ -18,7 +18,7 @@ from tessera.session import stored
 RANGE_BYTES = 1 << 18
 FANOUT = 16
 _KEYS = ["archive", "part"]
-_URI = r"(?i)\A(?:[^\r\n]++\r?\n)*?WARC-Target-URI:[\x20\t]*([^\r\n]*)"
+_URI = r"(?imd)^WARC-Target-URI:[\x20\t]*([^\r\n]*)"
 
 
 def warc_record(uri: Column, payload: Column) -> Column:
@@ -43,9 +43,14 @@ def _digest(parts: Column) -> Column:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """archive, offset, size, digest and target URI of each record (archive, offset, record)."""
+    """archive, offset, size, digest and target URI of each record (archive, offset, record).
+
+    The URI is looked for up to the first blank line.
+    """
     content = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
-    return stored(records.select("archive", F.col("offset").cast("bigint").alias("offset"), F.octet_length(content).alias("size"), F.sha2(content, 256).alias("digest"), F.regexp_extract(content.cast("string"), _URI, 1).alias("uri")), "records")
+    head = F.substring_index(F.substring_index(content.cast("string"), "\r\n\r\n", 1), "\n\n", 1)
+    # As a struct, an archive without a name equals itself in every join.
+    return stored(records.select(F.struct("archive").alias("archive"), F.col("offset").cast("bigint").alias("offset"), F.octet_length(content).alias("size"), F.sha2(content, 256).alias("digest"), F.regexp_extract(head, _URI, 1).alias("uri")), "records")
 
 
 def tree(hashes: DataFrame, levels: int) -> list[DataFrame]:
@@ -74,7 +79,9 @@ def damaged(original: DataFrame, replica: DataFrame) -> DataFrame:
     digests and ``status``: altered, missing or added.  Records that only moved
     are sound.  What is left on both sides is paired by target URI, or by
     offset where a record names none; ``offset`` is that in the original, for
-    added records that in the replica.  Equal replicas give no rows.
+    added records that in the replica.  Records whose archive is null form an
+    archive of their own, and repeated rows count each time.  Equal replicas
+    give no rows.
     """
     left, right = record_hashes(original), record_hashes(replica)
     end = max(side.agg(F.max("offset")).first()[0] or 0 for side in (left, right))
@@ -105,4 +112,4 @@ def damaged(original: DataFrame, replica: DataFrame) -> DataFrame:
     near, far = records(left), records(right)
     both = unmatched(near, far, "expected").join(unmatched(far, near, "found"), ["archive", "name", "copy"], "full")
     status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added").otherwise("altered")
-    return both.select("archive", F.coalesce("expected_at", "found_at").alias("offset"), "expected", "found", status.alias("status"))
+    return both.select("archive.archive", F.coalesce("expected_at", "found_at").alias("offset"), "expected", "found", status.alias("status"))

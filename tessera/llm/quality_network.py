@@ -21,7 +21,7 @@ ship_by_value(__name__)
 
 FILTERS, WIDTH, STRIDE = 16, 8, 3
 TRAINING_ROWS = 4000
-TRAINING_MAX_CHARS = 20_000
+TRAINING_CHARS, _PIECES = 20_000, 40
 _EPOCHS, _BATCH, _RATE = 14, 32, 0.01
 _CHUNK = 1 << 16
 
@@ -103,12 +103,17 @@ class Network:
 def train(rows: DataFrame, limit: int = TRAINING_ROWS) -> Network:
     """Fit on at most ``limit`` labelled rows (doc_id, text, quality).
 
-    Rows are picked by a hash of doc_id; texts beyond
-    ``TRAINING_MAX_CHARS`` characters are not learned from, so the sample's
-    size is bounded.  Without rows of both labels the network stays neutral.
+    Rows are picked by a hash of doc_id.  Of a text beyond ``TRAINING_CHARS``
+    characters the network learns from as many, in pieces spread evenly over
+    the whole text, so the sample's size is bounded.  Without rows of both
+    labels the network stays neutral.
     """
-    usable = rows.where(F.col("quality").isin(0, 1) & (F.length("text") <= TRAINING_MAX_CHARS))
-    sample = usable.select("quality", F.encode("text", "utf-8").alias("data"), F.xxhash64("doc_id").alias("order")).orderBy("order", "data").limit(limit).toArrow()
+    size, length = TRAINING_CHARS // _PIECES, F.length("text")
+    piece = lambda i: F.substring(F.col("text"), F.floor(i * (length - size) / (_PIECES - 1)).cast("int") + 1, F.lit(size))
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(_PIECES - 1)), piece), "\n")
+    usable = rows.where(F.col("quality").isin(0, 1) & F.col("text").isNotNull())
+    text = F.when(length <= TRAINING_CHARS, F.col("text")).otherwise(spread)
+    sample = usable.select("quality", F.encode(text, "utf-8").alias("data"), F.xxhash64("doc_id").alias("order")).orderBy("order", "data").limit(limit).toArrow()
     labels = np.array(sample["quality"].to_pylist(), dtype=np.float32)
     network = Network()
     if len(set(labels)) < 2:
@@ -128,7 +133,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents; a third of the ids is never learned from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
-    labels = labels.orderBy(F.xxhash64("doc_id")).limit(2 * TRAINING_ROWS)
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out & F.col("quality").isin(0, 1))
+    labels = labels.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    labels = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(TRAINING_ROWS)
     scored = with_quality(docs, train(docs.join(F.broadcast(labels), "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stored
 from tessera.shipping import ship_by_value
 from tessera.sources.tables import read_table
 
@@ -81,14 +82,19 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K, scale: int =
 
     ``vectors`` has vec_id and embedding; every component x counts as
     floor(scale * x).  A query meets every other vector of its own length.
-    Null vectors and those with null or non-finite components take no part;
-    equal vectors tie and go by the smaller vec_id.  Returns query_id, rank
+    Null vectors, those with null or non-finite components and rows without a
+    vec_id take no part; repeated rows count once, and of several query rows
+    with one vec_id the smallest vector asks.  Equal vectors tie and go by the
+    smaller vec_id.  Returns query_id, rank
     (from 1), vec_id and score.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
     rows = rows.select("vec_id", "asks", F.size("embedding").alias("length"), F.transform("embedding", lambda x: F.floor(x * scale)).alias("components"))
+    rows = rows.where("vec_id is not null").groupBy("vec_id", "length", "components").agg(F.bool_or("asks").alias("asks"))
+    asking = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("asks"), "components")) == 1
+    rows = stored(rows.withColumn("asks", F.col("asks") & asking), "vectors")
     totals = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     across, down = -(-totals["q"] // QUERY_BLOCK) or 1, -(-totals["n"] // VECTOR_BLOCK) or 1
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -214,6 +214,34 @@ def test_records_after_a_cut_or_lost_one_are_sound(spark):
     assert sorted((r.id, r.status) for r in found.join(original, ["archive", "offset"]).collect()) == [(30, "missing"), (77, "altered"), (200, "missing")]
 
 
+def test_damage_in_unnamed_archives_and_long_records(spark):
+    # Made-up records; one has 100,000 lines and no blank line.
+    rows = [(None, 0, "WARC-Target-URI: http://a.example/\n" + "a: b\n" * 100_000), (None, 600_000, "x"), ("b", 0, "y"), ("b", None, None)]
+    original = spark.createDataFrame(rows, "archive string, offset long, record string")
+    replica = spark.createDataFrame([(None, 0, rows[0][2] + "?"), *rows[2:]], original.schema)
+    found = fixity.damaged(original, replica).select("archive", "offset", "status").collect()
+    assert sorted(map(tuple, found), key=str) == [(None, 0, "altered"), (None, 600_000, "missing")]
+
+
+def test_repeated_queries_and_missing_ids_in_vector_search(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [0.5, 0.0]), (2, [0.25, 1.0]), (None, [9.0, 9.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.top_products(frame, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 32768), (0, 2, 2, 16384)]
+
+
+def test_the_network_learns_from_long_texts(spark):
+    # Made-up texts beyond the length that is learned from whole; marks stand all over.
+    rng, rows = random.Random(6), []
+    for i in range(80):
+        words = ["".join(rng.choices("abcde", k=4)) for _ in range(6000)]
+        rows.append((i, " ".join(w + " %%$$%%" * (i % 2) if k % 40 == 0 else w for k, w in enumerate(words)), i % 2))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    network = quality_network.train(frame.where("doc_id < 60"))
+    scored = quality_network.with_quality(frame.where("doc_id >= 60"), network).collect()
+    assert sum((r.score >= 0.5) == (r.quality == 1) for r in scored) >= 19
+
+
 def expected_losses(corpus: dict, target: set) -> dict:
     """Background and target loss of each text from plain counts of the other texts."""
     split, out = {i: (t or "").split() for i, t in corpus.items()}, {}
