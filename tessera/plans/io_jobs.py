@@ -13,6 +13,7 @@ from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.operators.timeseries import cumulative_to_delta
 from tessera.plans import purchases as purchase_jobs
@@ -21,7 +22,7 @@ from tessera.plans import series as series_jobs
 from tessera.session import fresh_path, stored, use_utc
 from tessera.sources.csv import read_csv_dataset, read_csv_inferred, write_csv, write_single_csv
 from tessera.sources.csv_records import read_large_csv
-from tessera.sources.jdbc import read_jdbc, read_partitioned, stage_indexed, write_partitioned
+from tessera.sources.jdbc import even_ranges, read_jdbc, read_partitioned, stage_indexed, write_jdbc, write_partitioned
 from tessera.sources.landing import land_csv
 from tessera.sources.tables import read_text_table
 from tessera.sources.urls import read_csv_urls
@@ -67,6 +68,26 @@ def ratings_store_roundtrip(
     )
 
 
+def ratings_store_even_ranges(
+    spark: SparkSession, folder: str, url: str = LOCAL_DATABASE, props: dict | None = None, table: str = "ratings_by_time", ranges: int = 16
+) -> DataFrame:
+    """Replace a database table with the typed ratings and read it back in time ranges of similar size.
+
+    Each range is one query and one task.  Returns the first and last time and
+    the rows of each, numbered by time; rows without a time are range 0.
+    """
+    use_utc(spark)
+    props = props or LOCAL_DATABASE_PROPS
+    typed = stored(rating_jobs.typed_ratings(spark, folder), "typed_ratings")
+    write_jdbc(typed, url, table, props)
+    back = spark.read.jdbc(url, table, predicates=even_ranges(typed, "timestamp", ranges), properties=props)
+    read = back.select("timestamp", F.spark_partition_id().alias("part")).groupBy("part")
+    read = read.agg(F.min("timestamp").alias("from_time"), F.max("timestamp").alias("to_time"), F.count(F.lit(1)).alias("n_rows"))
+    # One row per range from here on.
+    number = F.row_number().over(Window.orderBy(F.col("from_time").asc_nulls_last()))
+    return read.select(F.when(F.col("from_time").isNull(), 0).otherwise(number).cast("int").alias("range_no"), "from_time", "to_time", "n_rows")
+
+
 def ratings_report(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     """Daily job: raw movies and ratings -> stored typed tables -> one-file top-k report.
 

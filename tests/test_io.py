@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.operators.current_state import CurrentStateTable
-from tessera.plans import ratings
+from tessera.plans import io_jobs, ratings
 from tessera.sources.csv import read_csv, write_csv, write_single_csv
 from tessera.sources.jdbc import read_partitioned, write_partitioned
 from tessera.sources.urls import read_csv_urls
@@ -92,3 +92,17 @@ def test_current_state_merges_are_order_free_and_idempotent(spark, tmp_dir):
     assert sorted(map(tuple, pieces.read().collect())) == expect
     assert ("u1", "m1", 2.0, dt.datetime(1970, 1, 1, 0, 3, 20), 3) in expect
     assert isinstance(whole, CurrentStateTable)
+
+
+def test_even_ranges_of_bunched_times(spark, tmp_dir):
+    # Made-up ratings: a third at one second, most others within one day.
+    at = lambda i: "1000000000" if i % 3 == 0 else None if i % 50 == 1 else str(1_500_000_000 + i * 7 if i % 20 else i * 10_000)
+    rows = [(str(i), "7", "4.0", at(i)) for i in range(6000)]
+    spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string").write.parquet(f"{tmp_dir}/ratings.parquet")
+    found = sorted(map(tuple, io_jobs.ratings_store_even_ranges(spark, tmp_dir).collect()), key=lambda r: r[0])
+    assert sum(r[3] for r in found) == 6000 and found[0][:3] == (0, None, None)
+    assert found[0][3] == sum(r[3] is None for r in rows)
+    timed = found[1:]
+    assert [r[0] for r in timed] == list(range(1, len(timed) + 1)) and len(timed) <= 16
+    assert all(a[2] < b[1] for a, b in zip(timed, timed[1:]))
+    assert all(r[3] <= (6000 - found[0][3]) / 8 or r[1] == r[2] for r in timed)
