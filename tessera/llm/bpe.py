@@ -25,6 +25,9 @@ import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from tessera.llm.batches import with_text_columns
 from tessera.shipping import ship_by_value
@@ -39,6 +42,20 @@ _WHITE = regex.compile(r"\p{White_Space}+")
 _END = "\n"  # stands for the word end; the byte alphabet has no such character
 
 
+def _newer_letters() -> tuple[str, dict[int, str]]:
+    """Where the libraries' versions of Unicode differ: ranges of letters that
+    ``regex`` knows and ``tokenizers`` does not, and small letters of capitals
+    that ``tokenizers`` knows and Python does not.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    new = [c for c in regex.findall(r"\p{L}", every) if unicodedata.category(c) == "Cn"]
+    known = {c for part, _ in Split(Regex(r"\P{L}+"), "removed").pre_tokenize_str("".join(new)) for c in part}
+    points = np.array([ord(c) for c in new if c not in known] or [0xFFFF])
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    small = Lowercase().normalize_str("\n".join(new)).split("\n")
+    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs), {ord(c): low for c, low in zip(new, small, strict=True) if low != c}
+
+
 def _byte_alphabet() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level BPE."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -59,7 +76,10 @@ class Encoder:
         self._text |= {str(i): token for token, i in self._special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         splitter = next(p for p in config["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self._pattern = regex.compile(splitter["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        pattern = splitter["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        no_letters, self._small = _newer_letters()
+        self._ascii_pattern = regex.compile(pattern)
+        self._pattern = regex.compile(pattern.replace(r"\p{L}", rf"[\p{{L}}--[{no_letters}]]"), regex.V1)
         self._bytes = _byte_alphabet()
         ids = {as_key(token): i for token, i in model["vocab"].items()}
         self._rank: dict[tuple[int, int], int] = {}
@@ -141,7 +161,8 @@ class Encoder:
 
     def _chunk(self, chunk: str) -> str:
         """The ids of a piece of text without white space, as decimals."""
-        return " ".join(map(self._words.__getitem__, self._pattern.findall(chunk)))
+        words = self._ascii_pattern.findall(chunk) if chunk.isascii() else self._pattern.findall(chunk.translate(self._small))
+        return " ".join(map(self._words.__getitem__, words))
 
     def encode(self, text: str | None) -> str:
         """The ids of a text, as decimals joined by one space."""

@@ -152,7 +152,7 @@ def test_token_ids_match_the_library(docs, none):
     encoder = bpe.Encoder(bpe.read_tokenizer())
     rng = random.Random(2)
     odd = ["".join(rng.choice("abeinthor 'sT.1É漢🙂") for _ in range(rng.randrange(40))) for _ in range(500)]
-    for text in [*odd, "I'm <|endoftext|> DON'T", "ΟΔΟΣ Σ", "aaaa" * 900]:
+    for text in [*odd, "I'm <|endoftext|> DON'T", "ΟΔΟΣ Σ", "aaaa" * 900, *("a" + chr(c) + "b" for c in range(0x550, 0x30000, 37) if not 0xD800 <= c < 0xE000), "a\u0558b"]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == " ".join(map(str, ids))
         assert encoder.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False)
