@@ -333,7 +333,7 @@ def approx_daily_buyers(spark: SparkSession, folder: str, rsd: float = 0.01) ->
 
 def buyer_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
     """Each buyer's purchases grouped into sessions split by gaps over 30 minutes."""
-    rows = sessionize(timed(spark, folder), "user_id", "timestamp", gap_seconds, out="start")
+    rows = sessionize(timed(spark, folder).select("user_id", "item_id", "price", "timestamp"), "user_id", "timestamp", gap_seconds, out="start")
     return rows.groupBy("user_id", "start").agg(
         F.max("timestamp").alias("end"),
         F.count(F.lit(1)).alias("n"),

@@ -665,7 +665,7 @@ def approx_top_movies(spark: SparkSession, folder: str, k: int = 100) -> DataFra
 
 def rating_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
     """Each rater's ratings grouped into sessions split by gaps over 30 minutes."""
-    ratings = typed_ratings(spark, folder).where(F.col("timestamp").isNotNull())
+    ratings = typed_ratings(spark, folder).where(F.col("timestamp").isNotNull()).select("userId", "movieId", "timestamp")
     rows = sessionize(ratings, "userId", "timestamp", gap_seconds, out="session_start")
     return rows.groupBy("userId", "session_start").agg(
         F.max("timestamp").alias("session_end"),
