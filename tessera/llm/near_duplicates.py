@@ -186,6 +186,13 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its own columns."""
+    """One document of each near-duplicate group, with its own columns.
+
+    Of rows that stand twice, as when a file was loaded twice, one stays.
+    """
     dropped = group_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Only rows whose doc_id is repeated have to be compared with each other.
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).distinct())

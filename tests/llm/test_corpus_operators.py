@@ -106,7 +106,7 @@ def test_one_document_of_each_group_stays(docs, none):
     kept = near_duplicates.keep_first_copies(docs)
     assert kept.columns == docs.columns
     groups = shingle_groups([(r.doc_id, r.text) for r in docs.distinct().collect()], 5)
-    assert {r.doc_id for r in kept.collect()} == {i for i, (_, group) in groups.items() if i == group}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, group) in groups.items() if i == group)
     assert near_duplicates.keep_first_copies(none).count() == 0
 
 
