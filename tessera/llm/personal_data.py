@@ -11,6 +11,8 @@ in code points, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ _PHONE_AFTER = rf"(?is)^(?:(?!{_OTHER_WORDS}).)*?{_PHONE_WORDS}"
 _CONTEXT = 40
 _PROPOSED_SCORE, _CHECKED_SCORE, _CONTEXT_SCORE = 0.4, 0.9, 0.4
 MIN_SCORE = 0.6
+_SPAN = "struct<start:int,order:int,kind:string,end:int>"
 
 
 def _digits(match: Column) -> Column:
@@ -82,6 +85,34 @@ def _confirmed(kind: str, match: Column, before: Column, after: Column) -> Colum
     return _PROPOSED_SCORE + F.when(_near_phone_words(before, after), _CONTEXT_SCORE).otherwise(0.0) >= MIN_SCORE
 
 
+def _blocks(size: Column, block: Callable[[Column, Column], Column]) -> Column:
+    """Blocks of an array of ``size`` elements, each made by ``block`` from its
+    first position and its length, which grows with the root of ``size``."""
+    width = F.greatest(F.ceil(F.sqrt(size)), F.lit(64)).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.floor(size / width).cast("int")), lambda i: block(i * width + 1, width))
+
+
+def _fold(blocks: Column, kind: str, start: dict[str, Column], step: Callable, enter: Callable = lambda state, block: {}) -> Column:
+    """Go through all elements in order and collect arrays of type ``kind``.
+
+    ``step`` gets the values carried so far and an element; it returns the new
+    values and what to append, or null.  ``enter`` may set values anew for a
+    block.  Appending copies an array, so each block collects its own.
+    """
+    named = lambda values: [c.alias(name) for name, c in values.items()]
+
+    def append(state: Column, element: Column) -> Column:
+        values, item = step(state, element)
+        return F.struct(*named(values), F.when(item.isNull(), state["out"]).otherwise(F.array_append(state["out"], item)).alias("out"))
+
+    def whole_block(state: Column, block: Column) -> Column:
+        values = {name: state[name] for name in start} | enter(state, block)
+        done = lambda inner: F.struct(*[inner[name].alias(name) for name in start], F.array_append(state["out"], inner["out"]).alias("out"))
+        return F.aggregate(block, F.struct(*named(values), F.array().cast(f"array<{kind}>").alias("out")), append, done)
+
+    return F.aggregate(blocks, F.struct(*named(start), F.array().cast(f"array<array<{kind}>>").alias("out")), whole_block, lambda state: F.flatten(state["out"]))
+
+
 def _spans(kind: str, order: int) -> Column:
     """Confirmed spans of one kind, from the matches and the text between.
 
@@ -91,25 +122,40 @@ def _spans(kind: str, order: int) -> Column:
     speaks of a phone itself, so that long lists are found to their end.
     """
     local = kind == "local_phone"
-    after = [F.col("_after").alias("after")] if local else []
-    pairs = F.arrays_zip(F.col(f"_{kind}_gaps").alias("gap"), F.col(f"_{kind}_found").alias("match"), *after)
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,ok:boolean>>")
+    parts = {"gap": f"_{kind}_gaps", "match": f"_{kind}_found"} | ({"after": "_after"} if local else {})
+    pairs = lambda at, width: F.arrays_zip(*[F.slice(column, at, width).alias(name) for name, column in parts.items()])
 
-    def step(state: Column, pair: Column) -> Column:
+    def step(state: Column, pair: Column) -> tuple[dict[str, Column], Column]:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
         before = F.right(F.concat(state["before"], pair["gap"]), F.lit(_CONTEXT)) if local else F.lit("")
-        ok = _confirmed(kind, pair["match"], before, pair["after"] if local else F.lit(""))
+        ok = F.coalesce(_confirmed(kind, pair["match"], before, pair["after"] if local else F.lit("")), F.lit(False)) & pair["match"].isNotNull()
         seen = F.concat(before, F.when(ok, " phone ").otherwise(F.coalesce(pair["match"], F.lit("")))) if local else F.lit("")
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(NAMES.get(kind, kind)).alias("kind"), end.alias("end"), ok.alias("ok"))
-        return F.struct(end.alias("at"), seen.alias("before"), F.when(pair["match"].isNull(), state["out"]).otherwise(F.array_append(state["out"], span)).alias("out"))
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(NAMES.get(kind, kind)).alias("kind"), end.alias("end"))
+        return {"at": end, "before": seen}, F.when(ok, span)
+
+    # The size is asked of the gaps: a column used once would be merged into
+    # the fold, and the text split again for each block.
+    found = _fold(_blocks(F.size(f"_{kind}_gaps"), pairs), _SPAN, {"at": F.lit(0), "before": F.lit("")}, step)
+    return F.when(F.size(f"_{kind}_found") > 0, found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _uncovered() -> Column:
+    """Spans of ``_every`` in order, without added ones that a base span covers.
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("out")), step, lambda state: state["out"])
-    return F.when(F.size(f"_{kind}_found") > 0, F.filter(found, lambda s: s["ok"])).otherwise(empty)
+    Base spans stand first among those of one start, so the farthest end of
+    the base spans so far tells whether one of them covers a span whole.
+    """
+
+    def step(state: Column, span: Column) -> tuple[dict[str, Column], Column]:
+        base = span["order"] < len(BASE_KINDS)
+        return {"reach": F.when(base, F.greatest(state["reach"], span["end"])).otherwise(state["reach"])}, F.when(base | (span["end"] > state["reach"]), span)
+
+    return _fold(_blocks(F.size("_every"), lambda at, width: F.slice("_every", at, width)), _SPAN, {"reach": F.lit(0)}, step)
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
-    """Append ``pii``: confirmed spans (start, order, kind, end, ok), by
+    """Append ``pii``: confirmed spans (start, order, kind, end), by
     start, then kind in the order of ``PATTERNS``.
 
     Spans may overlap; those not of the ``BASE_KINDS`` are left out where one
@@ -127,11 +173,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     after = F.regexp_extract_all(text, F.lit(rf"{PATTERNS['local_phone']}(?=((?s:.{{0,{_CONTEXT}}})))"), F.lit(1))
     found = found.select("*", *gaps, F.when(F.size("_local_phone_found") > 0, after).otherwise(none).alias("_after"))
     spans = [_spans(kind, i) for i, kind in enumerate(PATTERNS)]
-    n = len(BASE_KINDS)
-    found = found.select(*names, F.concat(*spans[:n]).alias("_base"), F.concat(*spans[n:]).alias("_more"))
-    within = lambda s: F.exists("_base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
-    every = F.concat("_base", F.filter("_more", lambda s: ~within(s)))
-    return found.select(*names, F.array_sort(every).alias("pii"))
+    found = found.select(*names, F.array_sort(F.concat(*spans)).alias("_every"))
+    return found.select(*names, F.when(F.size("_every") > 0, _uncovered()).otherwise(F.col("_every")).alias("pii"))
 
 
 def _listed(spans: Column) -> Column:
@@ -154,14 +197,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Texts without personal data, null ones included, stay as they are.
     """
     found = with_personal_data(docs)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    ends = lambda spans: F.array_max(F.transform(spans, lambda span: span["end"]))
+
+    def enter(state: Column, block: Column) -> dict[str, Column]:
+        # Positions are counted from the start of a text: cut each block's part out once.
+        return {"origin": state["at"], "part": F.coalesce(F.substr(F.col("text"), state["at"] + 1, F.greatest(ends(block) - state["at"], F.lit(0))), F.lit(""))}
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substr(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        masked = F.concat(state["out"], before, F.lit("["), span["kind"], F.lit("]"))
-        apart = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, masked).otherwise(state["out"]).alias("out"))
+    def step(state: Column, span: Column) -> tuple[dict[str, Column], Column]:
+        before = F.substr(state["part"], state["at"] - state["origin"] + 1, span["start"] - state["at"])
+        replaced = F.concat(before, F.lit("["), span["kind"], F.lit("]"))
+        values = {"at": F.greatest(state["at"], span["end"]), "origin": state["origin"], "part": state["part"]}
+        return values, F.when(span["start"] >= state["at"], replaced)
 
-    masked = F.aggregate("pii", start, step, lambda state: F.concat(state["out"], F.substr(F.col("text"), state["at"] + 1)))
+    start = {"at": F.lit(0), "origin": F.lit(0), "part": F.lit("")}
+    pieces = _fold(_blocks(F.size("pii"), lambda at, width: F.slice("pii", at, width)), "string", start, step, enter)
+    masked = F.concat(F.array_join(pieces, ""), F.substr(F.col("text"), ends(F.col("pii")) + 1))
     text = F.when(F.size("pii") > 0, masked).otherwise(F.col("text")).alias("text")
     return found.select(*[text if c == "text" else F.col(c) for c in docs.columns if c != "pii"])
