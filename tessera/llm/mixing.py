@@ -20,6 +20,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 LOW_QUALITY_WEIGHT = 0.5
 _CELLS = 1024
+_PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -83,7 +84,10 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17) -> Da
     edges = edges.groupBy(targets["_source"]).agg(F.min("cell").alias("edge"), F.min("before").alias("before"))
     edges = edges.withColumnRenamed("_source", "_edge_source")
     plan = targets.join(edges, targets["_source"].eqNullSafe(edges["_edge_source"]), "left").drop("_edge_source")
-    rows = rows.join(plan, rows["source"].eqNullSafe(plan["_source"]), "left").withColumn("cell", cell)
+    # One source may hold most documents: each meets one of several copies of its plan.
+    plan = plan.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(_PARTS)).cast("int"))
+    rows = rows.join(plan, rows["source"].eqNullSafe(plan["_source"]) & (rows["part"] == plan["_part"]), "left").withColumn("cell", cell)
     ordered = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     at_edge = rows.where("cell = edge").withColumn("through", F.col("before") + F.sum("size").over(ordered))
     beyond, short = F.col("through") - F.col("rest"), F.col("rest") - (F.col("through") - F.col("size"))

@@ -147,6 +147,20 @@ def test_personal_data_spans(spark, none):
     assert personal_data.mask_personal_data(none).count() == 0
 
 
+def test_thousands_of_spans_in_one_text(spark):
+    # Made-up addresses and numbers, over many blocks of the folds.
+    kinds = {"email": "é{}@mail.example", "phone": "+1 555 010 {}", "ip": "10.0.0.{}"}
+    pieces = [(kind, form.format(1000 + i if kind == "phone" else i % 250)) for i in range(3000) for kind, form in kinds.items()]
+    text = "".join(f"{piece}; " for _, piece in pieces)
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    at, expected = 0, []
+    for kind, piece in pieces:
+        expected.append((kind, at + piece.startswith("é"), at + len(piece)))
+        at += len(piece) + 2
+    assert [(s.kind, s.start, s.end) for s in personal_data.with_personal_data(rows).first().pii] == expected
+    assert personal_data.mask_personal_data(rows).first().text == "".join(f"{'é' * (kind == 'email')}[{kind}]; " for kind, _ in pieces)
+
+
 def test_token_ids_match_the_library(docs, none):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     encoder = bpe.Encoder(bpe.read_tokenizer())
@@ -171,6 +185,32 @@ def test_mix_reaches_targets_within_one_document(docs, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_drawn_documents_match_one_ordered_pass(spark, monkeypatch):
+    # Made-up sizes; one source holds most documents, and no table is broadcast.
+    monkeypatch.setattr(mixing, "_CELLS", 8)
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.randrange(30), rng.choice(["a", "b", None, "b", "b", "b"])) for i in range(600)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        found = {r.doc_id: r for r in mixing.mix(frame).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(17)), 11) + 0.5) / float(1 << 53)
+    keys = {r.doc_id: r.key for r in frame.select("doc_id", (-F.log(uniform)).alias("key")).collect()}
+    assert len(found) == len(rows)
+    for source in ("a", "b", None):
+        ids = sorted((i for i, _, s in rows if s == source), key=lambda i: (keys[i], i))
+        total, target = sum(found[i].size for i in ids), found[ids[0]].target
+        epochs, through = min(int(target // total), 3), 0
+        rest = target - epochs * total
+        for i in ids:
+            before, through = through, through + found[i].size
+            drawn = through <= rest or before < rest and through - rest < rest - before
+            assert found[i].taken == (epochs + drawn) * found[i].size
+
+
 def test_small_sources_stop_at_three_epochs(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
