@@ -1,8 +1,8 @@
 """Shared pieces of the streaming jobs.
 
-Sources are folders where files land; each micro-batch takes the next
-``files_per_batch`` files in arrival order.  Progress lives in a checkpoint
-folder, so a stopped job resumes where it left off.
+Sources are folders where files land; each micro-batch takes the next files in
+arrival order, up to a size, so that a backlog of many files takes few batches.
+Progress lives in a checkpoint folder, so a stopped job resumes where it left off.
 
 Exactly-once aggregates without unbounded state: each micro-batch reduces
 its own rows to partial aggregates and writes them under its batch id,
@@ -22,9 +22,17 @@ from pyspark.sql.types import StructType
 BATCH_COLUMN = "batch_id"
 
 
-def stream_files(spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int = 1) -> DataFrame:
-    """A streaming frame over parquet files landing in ``landing`` (one folder per delivery)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing.rstrip('/')}/*")
+def stream_files(
+    spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int | None = None, bytes_per_batch: int = 1 << 30
+) -> DataFrame:
+    """A streaming frame over parquet files landing in ``landing`` (one folder per delivery).
+
+    Every micro-batch has a fixed cost, so it takes files up to ``bytes_per_batch``.
+    ``files_per_batch`` sets their number instead, for results that depend on
+    where batches end.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(f"{landing.rstrip('/')}/*")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -10,8 +10,10 @@ so far: one entry per day.
 from __future__ import annotations
 
 import json
-from bisect import insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,29 +41,39 @@ def _increase(total: int | None, before: int | None) -> int | None:
 def take_delivery(known: list[tuple], rows: list[tuple]) -> Iterator[tuple]:
     """Add rows (time, index, confirmed, death) to the known ones, which are in
     order, and give index, time and increments of all whose figures are new."""
+    place = itemgetter(0, 1)
     figures = lambda i: tuple(_increase(known[i][k], known[i - 1][k] if i else None) for k in (2, 3))
-    new = {row[1] for row in rows}
-    before = {row[1]: figures(i) for i, row in enumerate(known)} if known and rows and min(rows)[:2] < known[-1][:2] else {}
+    rows = sorted(rows, key=place)
+    # Of the known rows, only one that follows a new row can change.
+    before = {}
     for row in rows:
-        insort(known, row, key=lambda r: r[:2])
-    first = next((i for i, row in enumerate(known) if row[1] in new), 0) if before else max(0, len(known) - len(rows))
-    for i in range(first, len(known)):
-        if known[i][1] in new or before.get(known[i][1]) != figures(i):
-            yield known[i][1], known[i][0], *figures(i)
+        at = bisect_right(known, place(row), key=place)
+        if at < len(known):
+            before[known[at][1]] = figures(at)
+    for row in rows:
+        insort(known, row, key=place)
+    for row in rows:
+        i = bisect_left(known, place(row), key=place)
+        yield row[1], row[0], *figures(i)
+        if i + 1 < len(known) and before.get(known[i + 1][1], figures(i + 1)) != figures(i + 1):
+            yield known[i + 1][1], known[i + 1][0], *figures(i + 1)
 
 
 def correct_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Increments to send for one series' new rows, delivery by delivery."""
     known = [tuple(row) for row in json.loads(state.get[0])] if state.exists else []
-    rows = pd.concat(list(batches), ignore_index=True)
-    whole = lambda value: None if pd.isna(value) else int(value)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("delivery", kind="stable")
+    whole = lambda values: [None if missing else int(value) for value, missing in zip(values, values.isna(), strict=True)]
+    times = rows["Date"].to_numpy("datetime64[ns]").astype("int64").tolist()
+    arrived = zip(rows["delivery"].tolist(), times, rows["index"].tolist(), whole(rows["Confirmed"]), whole(rows["Death"]), strict=True)
     sent = []
-    for delivery, part in rows.groupby("delivery", sort=True):
-        arrived = [(at.value, int(i), whole(c), whole(d)) for at, i, c, d in zip(part["Date"], part["index"], part["Confirmed"], part["Death"], strict=True)]
-        sent += [(delivery, i, *key, pd.Timestamp(at), c, d) for i, at, c, d in take_delivery(known, arrived)]
+    for delivery, part in groupby(arrived, key=itemgetter(0)):
+        sent += [(delivery, *figures) for figures in take_delivery(known, [row[1:] for row in part])]
     state.update((json.dumps(known),))
-    out = pd.DataFrame(sent, columns=["delivery", "index", "Province_and_State", "Country", "Date", "Confirm_today", "Death_today"])
-    yield out.astype({"Confirm_today": "Int32", "Death_today": "Int32"})
+    out = pd.DataFrame(sent, columns=["delivery", "index", "Date", "Confirm_today", "Death_today"])
+    out.insert(2, "Province_and_State", key[0])
+    out.insert(3, "Country", key[1])
+    yield out.astype({"Date": "datetime64[ns]", "Confirm_today": "Int32", "Death_today": "Int32"})
 
 
 def late_day_corrections(spark: SparkSession, landing: str, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from tessera.streaming import series_corrections
 from tessera.streaming.series_corrections import take_delivery
 
 
@@ -21,3 +22,11 @@ def test_last_figures_equal_those_of_all_rows():
         rows.sort(key=lambda r: r[:2])
         grown = lambda a, b: None if a is None else a - (b or 0)
         assert sent == {r[1]: [grown(r[k], rows[i - 1][k] if i else None) for k in (2, 3)] for i, r in enumerate(rows)}
+
+
+def test_a_late_day_looks_only_at_its_neighbours(monkeypatch):
+    looked, increase = [], series_corrections._increase
+    monkeypatch.setattr(series_corrections, "_increase", lambda *totals: looked.append(totals) or increase(*totals))
+    known = [(day, day, day, 0) for day in range(10_000) if day != 50]
+    assert list(take_delivery(known, [(50, 50, 50, 0)])) == [(50, 50, 1, 0), (51, 51, 1, 0)]
+    assert len(looked) < 20
