@@ -64,15 +64,17 @@ def hourly_revenue_stream(spark: SparkSession, landing: str, root: str) -> DataF
     )
 
 
-def hourly_revenue_watermark(spark: SparkSession, landing: str, root: str, delay: str = "1 hour") -> DataFrame:
+def hourly_revenue_watermark(spark: SparkSession, landing: str, root: str, delay: str = "1 hour", files_per_batch: int = 1) -> DataFrame:
     """Hourly revenue that closes each hour once the watermark (max time - 1 hour) passes it.
 
     Rows older than the watermark when they arrive are dropped; a closed
     hour is appended once and never changed.  Buyers are estimated
     (HyperLogLog++), as exact distinct counts are not kept in streaming state.
+    The watermark moves between micro-batches: ``files_per_batch`` is the
+    number of files that make up one delivery.
     """
     use_utc(spark)
-    timed = clean_log(stream_files(spark, landing, RAW_SCHEMA)).where(F.col("timestamp").isNotNull())
+    timed = clean_log(stream_files(spark, landing, RAW_SCHEMA, files_per_batch)).where(F.col("timestamp").isNotNull())
     hourly = (
         timed.withWatermark("timestamp", delay)
         .groupBy(F.window("timestamp", "1 hour"))

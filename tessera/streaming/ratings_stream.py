@@ -64,14 +64,16 @@ def ratings_daily_counts_stream(spark: SparkSession, landing: str, root: str) ->
     )
 
 
-def ratings_windowed_counts_watermark(spark: SparkSession, landing: str, root: str, delay: str = "1 day") -> DataFrame:
+def ratings_windowed_counts_watermark(spark: SparkSession, landing: str, root: str, delay: str = "1 day", files_per_batch: int = 1) -> DataFrame:
     """Hourly rating counts; an hour closes once the watermark (max time - 1 day) passes it.
 
     Closed hours are appended once; rows older than the watermark on arrival
-    are dropped, which bounds the streaming state.
+    are dropped, which bounds the streaming state.  The watermark moves between
+    micro-batches: ``files_per_batch`` is the number of files that make up one
+    delivery.
     """
     use_utc(spark)
-    typed = type_ratings(stream_files(spark, landing, RAW_SCHEMA)).where(F.col("timestamp").isNotNull())
+    typed = type_ratings(stream_files(spark, landing, RAW_SCHEMA, files_per_batch)).where(F.col("timestamp").isNotNull())
     hourly = (
         typed.withWatermark("timestamp", delay)
         .groupBy(F.window("timestamp", "1 hour"))

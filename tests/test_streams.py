@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import oracle
@@ -56,3 +57,30 @@ def test_series_stream_keeps_last_totals_between_batches(spark, data_root, tmp_d
     df = typed.select(*[c.split()[0] for c in TYPED_SCHEMA.split(", ")])
     out = run_twice(df, chunk, 8, lambda l, r: series_stream.series_stream_increments(spark, l, r), tmp_dir)
     assert not oracle.diff(out.collect(), oracle.duck_rows(folder, series.ALL_DAILY_INCREMENTS_SQL)[1])
+
+
+MANY_FILES = {
+    "series": (TYPED_SCHEMA, series_stream.series_stream_increments),
+    "daily_counts": (ratings_stream.RAW_SCHEMA, ratings_stream.ratings_daily_counts_stream),
+    "most_rated": (
+        ratings_stream.RAW_SCHEMA,
+        lambda s, l, r: ratings_stream.ratings_stream_most_rated(s, l, s.createDataFrame([("1", "A")], "movieId string, title string"), r),
+    ),
+    "hourly_revenue": (purchases_stream.RAW_SCHEMA, purchases_stream.hourly_revenue_stream),
+    "revenue_watermark": (purchases_stream.RAW_SCHEMA, lambda s, l, r: purchases_stream.hourly_revenue_watermark(s, l, r, files_per_batch=6)),
+    "counts_watermark": (ratings_stream.RAW_SCHEMA, lambda s, l, r: ratings_stream.ratings_windowed_counts_watermark(s, l, r, files_per_batch=6)),
+}
+
+
+@pytest.mark.parametrize("name", MANY_FILES)
+def test_a_delivery_of_many_files_is_one_batch(spark, tmp_dir, name):
+    schema, job = MANY_FILES[name]
+    times = {purchases_stream.RAW_SCHEMA: "2021-04-01 10:00:00", ratings_stream.RAW_SCHEMA: "1600000000"}
+    rows = spark.range(0, 6, 1, 6).select(
+        *[F.lit(times.get(schema) if c == "timestamp" else None).cast(kind).alias(c) for c, kind in map(str.split, schema.split(", "))]
+    )
+    rows.write.parquet(f"{tmp_dir}/landing/drop=0")
+    job(spark, f"{tmp_dir}/landing", f"{tmp_dir}/job")
+    # A watermark may close windows in one more batch, without rows.
+    batches = [b for b in os.listdir(f"{tmp_dir}/job/checkpoint/offsets") if b.isdigit()]
+    assert len(batches) <= (2 if "watermark" in name else 1)
