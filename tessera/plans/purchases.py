@@ -22,7 +22,7 @@ from tessera.functions.columns import as_timestamp
 from tessera.functions.text import fold_value
 from tessera.operators.analytics import top_k
 from tessera.operators.cleaning import RepairRules
-from tessera.operators.pairs import item_pairs
+from tessera.operators.pairs import frequent_pairs, item_pairs
 from tessera.operators.quantiles import exact_median
 from tessera.operators.reshape import add_row_index
 from tessera.operators.sessions import sessionize
@@ -360,24 +360,22 @@ def items_bought_together(spark: SparkSession, folder: str, k: int = 50) -> Data
 
     The count is pruned first, exactly.  The pairs among the few most bought
     items are counted alone; the k-th largest of these counts is a lower
-    bound for the result, and a pair reaching it needs both items in at least
-    so many baskets.  Only such items are then paired, with big baskets split
-    into blocks.
+    bound for the result.  Then only pairs that can reach it are counted.
+    Baskets of one item hold no pair and support none.
     """
-    clean = timed(spark, folder).where(F.col("user_id") != "00000000")
-    baskets = stored(clean.select("user_id", F.to_date("timestamp").alias("day"), "item_id").distinct(), "baskets")
-    support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_s"))
+    clean = timed(spark, folder).where((F.col("user_id") != "00000000") & F.col("item_id").isNotNull())
+    basket = ["user_id", "day"]
+    bought = stored(clean.select("user_id", F.to_date("timestamp").alias("day"), "item_id").distinct(), "baskets")
+    several = bought.groupBy(*basket).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    baskets = stored(bought.join(several, basket), "shared_baskets")
     order = [F.col("baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
 
-    def pair_counts(items: DataFrame) -> DataFrame:
-        pairs = item_pairs(baskets.join(items.select("item_id"), "item_id", "left_semi"), ["user_id", "day"], "item_id")
-        return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
-
     # 2 * sqrt(k) items have about 2 * k pairs.
-    popular = support.orderBy(F.desc("_s"), "item_id").limit(2 * math.isqrt(k) + 2)
-    bound = pair_counts(popular).orderBy(*order).limit(k).agg(F.min("baskets").alias("low"), F.count(F.lit(1)).alias("n")).first()
+    popular = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_s")).orderBy(F.desc("_s"), "item_id").limit(2 * math.isqrt(k) + 2)
+    among = item_pairs(baskets.join(popular, "item_id", "left_semi"), basket, "item_id").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+    bound = among.orderBy(*order).limit(k).agg(F.min("baskets").alias("low"), F.count(F.lit(1)).alias("n")).first()
     low = bound["low"] if bound["n"] == k else 1
-    return top_k(pair_counts(support.where(F.col("_s") >= low)).where(F.col("baskets") >= low), order, k)
+    return top_k(frequent_pairs(baskets, basket, "item_id", "size", low).withColumnRenamed("n", "baskets"), order, k)
 
 
 def buyer_id_repairs(spark: SparkSession, folder: str) -> DataFrame:

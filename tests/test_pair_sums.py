@@ -1,11 +1,12 @@
 """Sums over pairs of items against a plain count."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 
 from tessera.operators import pair_sums
+from tessera.operators.pairs import frequent_pairs
 
 
 def test_pair_sums_match_a_plain_count(spark):
@@ -28,3 +29,19 @@ def test_range_is_cut_between_items(spark):
     lists = pair_sums.pa.table({"range": [0] * 6, "items": [[0, 1, 2, 9]] * 6, "values": [[1.0, 2.0, 3.0, 4.0]] * 6})
     whole, cut = (pair_sums._range_sums(lists, 8, 5, n).to_pylist() for n in (1 << 22, 1))
     assert whole == cut and [(r["a"], r["b"], r["dot"]) for r in cut] == [(0, 1, 12), (0, 2, 18), (0, 9, 24), (1, 2, 36), (1, 9, 48), (2, 9, 72)]
+
+
+def test_frequent_pairs_match_a_plain_count(spark):
+    draw = np.random.default_rng(3)
+    groups = {g: [i for i in range(30) if draw.random() < (0.6 if g < 12 else 0.08) + 0.3 * (i < 3)] for g in range(90)}
+    df = spark.createDataFrame([(g, i, len(held)) for g, held in groups.items() for i in held], "g long, item long, size long")
+    count = Counter(p for held in groups.values() for p in combinations(held, 2))
+    for low in (1, 6, 9, 20):
+        got = [((r.item_a, r.item_b), r.n) for r in frequent_pairs(df, ["g"], "item", "size", low, small=7).collect()]
+        assert sorted(got) == sorted((p, n) for p, n in count.items() if n >= low)
+
+
+def test_big_groups_are_not_paired_in_full(spark):
+    big = spark.range(3).selectExpr("id AS g", "explode(sequence(id * 10000, id * 10000 + 39999)) AS item", "40000L AS size")
+    small = spark.range(10, 15).selectExpr("id AS g", "explode(array(5L, 20005L)) AS item", "2L AS size")
+    assert [tuple(r) for r in frequent_pairs(big.union(small), ["g"], "item", "size", 6).collect()] == [(5, 20005, 6)]
