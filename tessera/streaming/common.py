@@ -52,15 +52,15 @@ def partials_writer(out: str, reduce: Callable[[DataFrame], DataFrame]):
     return write
 
 
+def run_batches(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything that has landed to ``write``, with the id of each micro-batch."""
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_until_caught_up(query)
+
+
 def run_partials(stream: DataFrame, out: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Process everything that has landed, appending per-batch partial aggregates."""
-    query = (
-        stream.writeStream.foreachBatch(partials_writer(out, reduce))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
+    run_batches(stream, checkpoint, partials_writer(out, reduce))
 
 
 def run_append(stream: DataFrame, out: str, checkpoint: str, output_mode: str = "append") -> None:

@@ -1,28 +1,23 @@
 """Daily increments kept current while each day's long rows arrive.
 
 Rows of the typed long table land in batches of whole days, in index order.
-Per series (location), the state holds the last running totals seen; each
-micro-batch sorts the series' new rows by date and index, subtracts the
-previous totals (a missing one counts as 0) and updates the state.  The
-grouping spreads series over tasks, and each group holds one series' rows
-of one micro-batch only.
+The state holds the last running totals of every series (location).  Each
+micro-batch puts them before its new rows, so that one window gives the
+increments of all series at once, and then stores the state for the next one.
+Rows and state are written under the batch id: a batch that was interrupted
+reads the state before it again and replaces what it had written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from tessera.operators.timeseries import cumulative_to_delta
 from tessera.session import use_utc
-from tessera.shipping import ship_by_value
-from tessera.streaming.common import run_append, stream_files
-
-ship_by_value(__name__)
+from tessera.streaming.common import BATCH_COLUMN, read_partials, run_batches, stream_files
 
+SERIES_KEY = ["Province_and_State", "Country"]
 TYPED_SCHEMA = (
     "index bigint, Province_and_State string, Country string, Lat double, Long double, "
     "Date timestamp, Confirmed int, Death int"
@@ -31,49 +26,38 @@ OUTPUT_SCHEMA = (
     "index bigint, Province_and_State string, Country string, Date timestamp, "
     "Confirmed int, Death int, Confirm_today int, Death_today int"
 )
-STATE_SCHEMA = "last_confirmed bigint, last_death bigint"
-
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+STATE_SCHEMA = "Province_and_State string, Country string, Confirmed int, Death int"
 
 
-def _delta(values: pd.Series, carried) -> pd.Series:
-    prev = values.shift(1)
-    if len(values):
-        prev.iloc[0] = carried if carried is not None else pd.NA
-    out = values - prev.fillna(0)
-    return out.where((out >= _INT_MIN) & (out <= _INT_MAX)).astype("Int32")
+def advance_series(rows: DataFrame, last: DataFrame) -> DataFrame:
+    """Increments of the new rows, continuing from each series' ``last`` totals."""
+    both = rows.withColumn("_new", F.lit(True)).unionByName(last.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    increments = {"Confirmed": "Confirm_today", "Death": "Death_today"}
+    return cumulative_to_delta(both, increments, ["_new", "Date", "index"], SERIES_KEY).where("_new").drop("_new")
 
 
-def advance_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Increments of one series' new rows, continuing from the stored last totals."""
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values(["Date", "index"], kind="mergesort").reset_index(drop=True)
-    last_c, last_d = state.get if state.exists else (None, None)
-    confirmed = rows["Confirmed"].astype("Int64")
-    death = rows["Death"].astype("Int64")
-    rows["Confirm_today"] = _delta(confirmed, last_c)
-    rows["Death_today"] = _delta(death, last_d)
-    end_c, end_d = confirmed.iloc[-1], death.iloc[-1]
-    state.update((None if pd.isna(end_c) else int(end_c), None if pd.isna(end_d) else int(end_d)))
-    out = rows[["index", "Province_and_State", "Country", "Date", "Confirmed", "Death", "Confirm_today", "Death_today"]].copy()
-    out["Confirmed"] = confirmed.astype("Int32")
-    out["Death"] = death.astype("Int32")
-    yield out
+def last_totals(rows: DataFrame, last: DataFrame) -> DataFrame:
+    """The totals of each series' last row, or the ``last`` ones where no row is new."""
+    totals = F.struct("Confirmed", "Death")
+    new = rows.groupBy(*SERIES_KEY).agg(F.max_by(totals, F.struct("Date", "index")).alias("_t"), F.lit(True).alias("_new"))
+    both = new.unionByName(last.select(*SERIES_KEY, totals.alias("_t"), F.lit(False).alias("_new")))
+    return both.groupBy(*SERIES_KEY).agg(F.max_by("_t", "_new").alias("_t")).select(*SERIES_KEY, "_t.*")
 
 
 def series_stream_increments(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Append each landed day's increments to ``root/increments``; returns the table so far."""
     use_utc(spark)
-    rows = stream_files(spark, landing, TYPED_SCHEMA)
-    increments = rows.groupBy("Province_and_State", "Country").applyInPandasWithState(
-        advance_series,
-        StructType.fromDDL(OUTPUT_SCHEMA),
-        StructType.fromDDL(STATE_SCHEMA),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    run_append(increments, f"{root}/increments", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/increments")
+
+    def of_batch(table: str, batch_id: int) -> str:
+        return f"{root}/{table}/{BATCH_COLUMN}={batch_id:012d}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        last = session.read.schema(STATE_SCHEMA).parquet(of_batch("totals", batch_id - 1)) if batch_id else session.createDataFrame([], STATE_SCHEMA)
+        done = of_batch("increments", batch_id)
+        advance_series(batch.drop("Lat", "Long"), last).write.mode("overwrite").parquet(done)
+        rows = session.read.schema(OUTPUT_SCHEMA).parquet(done)
+        last_totals(rows, last).write.mode("overwrite").parquet(of_batch("totals", batch_id))
+
+    run_batches(stream_files(spark, landing, TYPED_SCHEMA), f"{root}/checkpoint", write)
+    return read_partials(spark, f"{root}/increments", OUTPUT_SCHEMA).drop(BATCH_COLUMN)

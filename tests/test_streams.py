@@ -1,5 +1,6 @@
 """Streaming jobs: results after a stop and a restart equal the batch results."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -59,6 +60,20 @@ def test_series_stream_keeps_last_totals_between_batches(spark, data_root, tmp_d
     assert not oracle.diff(out.collect(), oracle.duck_rows(folder, series.ALL_DAILY_INCREMENTS_SQL)[1])
 
 
+def test_series_stream_carries_totals_over_batches_without_the_series(spark, tmp_dir):
+    def row(i, country, day, total):
+        return i, "-", country, 1.0, 1.0, dt.datetime(2021, 1, day), total, None
+
+    days = [[row(0, "A", 1, 5), row(1, "B", 1, 7)], [row(2, "A", 2, 6)], [row(3, "A", 3, None), row(4, "B", 3, 10)], [row(5, "A", 4, 9)]]
+    for i, rows in enumerate(days):
+        spark.createDataFrame(rows, TYPED_SCHEMA).write.parquet(f"{tmp_dir}/landing/drop={i}")
+        out = series_stream.series_stream_increments(spark, f"{tmp_dir}/landing", f"{tmp_dir}/job")
+    assert {r["index"]: r.Confirm_today for r in out.collect()} == {0: 5, 1: 7, 2: 1, 3: None, 4: 3, 5: 9}
+    # The state is one row per series, and no Python runs for each of them.
+    assert spark.read.parquet(f"{tmp_dir}/job/totals/batch_id=000000000003").count() == 2
+    assert not os.path.exists(f"{tmp_dir}/job/checkpoint/state")
+
+
 MANY_FILES = {
     "series": (TYPED_SCHEMA, series_stream.series_stream_increments),
     "daily_counts": (ratings_stream.RAW_SCHEMA, ratings_stream.ratings_daily_counts_stream),
