@@ -513,9 +513,9 @@ def ratings_with_history(spark: SparkSession, folder: str) -> DataFrame:
     Ratings that break with the past stand out, and no figure depends on later
     ratings.
     """
-    rows = joinable(typed_ratings(spark, folder)).where(F.col("timestamp").isNotNull())
-    rows = with_earlier_mean(rows, "movieId", "timestamp", "rating", "movie_n", "movie_avg")
-    return with_earlier_mean(rows, "userId", "timestamp", "rating", "user_n", "user_avg")
+    rows = stored(joinable(typed_ratings(spark, folder)).where(F.col("timestamp").isNotNull()), "timed_ratings")
+    beside = with_earlier_mean(rows, "movieId", "timestamp", "rating", "movie_n", "movie_avg")
+    return with_earlier_mean(beside, "userId", "timestamp", "rating", "user_n", "user_avg", events=rows)
 
 
 def rating_retention(spark: SparkSession, folder: str, horizons: tuple[int, ...] = (30, 90, 365)) -> DataFrame:

@@ -72,3 +72,12 @@ def test_history_spreads_a_busy_movie_over_tasks(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_key") <= 4
     assert found.where("n <> unix_seconds(ts) / 600").count() == 0
+
+
+def test_history_cuts_only_busy_keys(spark):
+    # Movie 7 is busy (each hour is a block), the others and NULL are not.
+    movie = F.when(F.col("id") % 2 == 0, "7").when(F.col("id") % 3 == 0, F.col("id").cast("string"))
+    rows = spark.range(3000).select(movie.alias("movie"), F.timestamp_seconds(F.col("id") * 700).alias("ts"), (F.col("id") % 5).cast("double").alias("rating"))
+    whole, cut = (with_earlier_mean(rows, "movie", "ts", "rating", "n", "mean", busy_rows=n) for n in (10**6, 1200))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
+    assert whole.where("movie = '7' AND n <> unix_seconds(ts) / 1400").count() == 0
