@@ -35,6 +35,12 @@ def test_biases_match_exact_minimiser(spark, data_root):
         assert abs(got[m] - exact[nu + j]) <= max(1e-4, 1e-3 * abs(exact[nu + j]))
 
 
+def test_clusters_read_the_ratings_once(spark, data_root):
+    found = models.user_taste_clusters(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in found.inputFiles() if "/sf0.001/" in f]
+    assert found.count() == models.deduplicated(spark, os.path.join(data_root, "sf0.001")).select("userId").distinct().count()
+
+
 def test_prediction_not_worse_than_mean(spark, data_root):
     row = models.rating_prediction_quality(spark, os.path.join(data_root, "sf0.001")).first()
     assert row.n_train > 0 and row.n_test > 0
