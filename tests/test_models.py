@@ -35,6 +35,37 @@ def test_biases_match_exact_minimiser(spark, data_root):
         assert abs(got[m] - exact[nu + j]) <= max(1e-4, 1e-3 * abs(exact[nu + j]))
 
 
+def _jobs(spark, group, action):
+    """The result of ``action`` and the number of Spark jobs that it ran."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _taste_rows(spark):
+    """Made-up ratings: each movie and each user has a level of its own."""
+    pairs = spark.range(60).select(F.col("id").alias("u")).crossJoin(spark.range(40).select(F.col("id").alias("m"))).where("(u * 7 + m * 3) % 4 > 0")
+    rating = F.lit(2.0) + F.col("m") % 3 + F.col("u") % 2 * 0.5
+    return pairs.select(F.col("u").cast("string").alias("userId"), F.col("m").cast("string").alias("movieId"), rating.alias("rating"))
+
+
+def test_shrinkage_is_chosen_like_fold_by_fold(spark):
+    train = _taste_rows(spark).localCheckpoint()
+    fold, gains = F.pmod(F.xxhash64("userId", "movieId", F.lit(7)), F.lit(3)), []
+    for f in range(3):
+        mu, user_b, movie_b = models.fit_shrunk_means(train.where(fold != f), models.GRID)
+        scored = models._predictions(mu, user_b, movie_b, train.where(fold == f), 3)
+        gains.append(scored.agg(*[F.avg((F.lit(mu) - F.col("rating")) ** 2 - (F.col(f"p{j}") - F.col("rating")) ** 2) for j in range(3)]).first())
+    best = max(range(3), key=lambda j: sum(g[j] for g in gains))
+    assert min(g[best] for g in gains) > 0
+    chosen, few = _jobs(spark, "three folds", lambda: models.choose_shrinkage(train, folds=3))
+    assert chosen == models.GRID[best]
+    # More folds take no more passes over the ratings.
+    assert _jobs(spark, "six folds", lambda: models.choose_shrinkage(train, folds=6))[1] <= few + 2
+
+
 def test_clusters_read_the_ratings_once(spark, data_root):
     found = models.user_taste_clusters(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in found.inputFiles() if "/sf0.001/" in f]
