@@ -51,6 +51,16 @@ def _taste_rows(spark):
     return pairs.select(F.col("u").cast("string").alias("userId"), F.col("m").cast("string").alias("movieId"), rating.alias("rating"))
 
 
+def test_biases_take_few_sweeps(spark):
+    rows = _taste_rows(spark)
+    # Five sweeps are enough where users and movies are hardly entangled.
+    mu, users, movies = models.fit_biases(rows, max_iter=6)
+    beside = rows.join(users, "userId").join(movies, "movieId").withColumn("left", F.col("rating") - mu - F.col("b_u") - F.col("b_i"))
+    for key, bias in (("userId", "b_u"), ("movieId", "b_i")):
+        slopes = beside.groupBy(key).agg((F.sum("left") - 10.0 * F.first(bias)).alias("slope"))
+        assert slopes.where(F.abs("slope") > 1e-3).count() == 0
+
+
 def test_shrinkage_is_chosen_like_fold_by_fold(spark):
     train = _taste_rows(spark).localCheckpoint()
     fold, gains = F.pmod(F.xxhash64("userId", "movieId", F.lit(7)), F.lit(3)), []
