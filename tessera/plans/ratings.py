@@ -565,7 +565,10 @@ def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ratings with exact repeats collapsed; ``copies`` counts them."""
     raw = read_text_table(spark, folder, "ratings")
-    return raw.groupBy("userId", "movieId", "rating", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    row = ["userId", "movieId", "rating", "timestamp"]
+    # Few rows repeat: counting before the shuffle would hold a whole part of
+    # the input in memory and save nothing.
+    return raw.repartition(*row).groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # --------------------------------------------------------------------------

@@ -63,3 +63,8 @@ def test_no_job_funnels_rows_into_one_partition(spark, data_root):
             if "SinglePartition" in line:
                 # Only a global count's partial results may meet in one partition.
                 assert i + 1 < len(lines) and "partial_" in lines[i + 1], (job.__name__, line)
+
+
+def test_distinct_ratings_are_counted_after_the_shuffle(spark, data_root):
+    text = plan(ratings.distinct_ratings(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("Exchange") == 1 and text.rindex("HashAggregate") < text.index("Exchange")
