@@ -36,7 +36,6 @@ def land_csv(spark: SparkSession, files: str, folder: str) -> list[str]:
     Existing tables in ``folder`` are replaced.  Returns the table names.
     """
     for table in TYPED:
-        raw = read_large_csv(spark, f"{files.rstrip('/')}/{table}.csv")
-        ordered = raw.orderBy("_file", "_line").drop("_file", "_line")
+        ordered = read_large_csv(spark, f"{files.rstrip('/')}/{table}.csv", in_order=True).drop("_file", "_line")
         typed_columns(ordered, table).write.mode("overwrite").parquet(table_path(folder, table))
     return list(TYPED)

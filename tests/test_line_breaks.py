@@ -85,6 +85,26 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path, end):
     assert [tuple(r) for r in found] == expected
 
 
+def test_files_are_landed_in_order_without_sampling_them(spark, tmp_path):
+    # Three files with a header each, one of them empty; every fifth value has line breaks.
+    rows = [(str(i), "a\nb\n" * 9 if i % 5 == 0 else "text") for i in range(9000)]
+    for k, part in enumerate((rows[:4000], [], rows[4000:])):
+        with open(tmp_path / f"{k}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([("id", "text"), *part] if part else [])
+    changed = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1k"}
+    previous = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        found = read_large_csv(spark, f"{tmp_path}/*.csv", in_order=True)
+        plan = found._jdf.queryExecution().toString()
+        assert "rangepartitioning" not in plan
+        assert [tuple(r)[2:] for r in found.collect()] == rows
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
 def test_nulls_blanks_and_empty_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('x,y\n"",\n\n,"1"\n')
     (tmp_path / "b.csv").write_text("")
