latest_rating_per_user_movie: write a first batch straight to its buckets

Symptom: filling an empty table wrote the reduced ratings twice and read them three more times, to find which buckets they fall into.
Evidence: 3.29 million rows read and 11 scans for 0.61 million ratings; two of the scans only listed bucket numbers.
Fix: with nothing stored yet, the batch is reduced and written in one job; the filled buckets come from the names of the written files, and a missing log needs no job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1127 -> 1026 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.30 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5353 -> 4819 s, shuffle 16.86 -> 16.86 GB, spill 0.00 -> 0.00 GB, read 27.71 -> 14.23 GB, longest task 43 -> 49 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1061 -> 967 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.92 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -45,10 +45,14 @@ class CurrentStateTable:
         """Merge one batch; returns False when the batch was merged before."""
         if self.table.has(batch_id):
             return False
+        if self.table.is_new():
+            # Nothing to combine with: the batch goes straight to its buckets.
+            self.table.replace(self.reduce(batch), range(self.table.buckets), batch_id)
+            return True
         reduced = stored(self.reduce(batch), "merged_batch")
         touched = self.table.touched(reduced)
         current = self.table.read(touched)
-        self.table.replace(reduced if current is None else self.reduce(current.unionByName(reduced)), touched, batch_id)
+        self.table.replace(self.reduce(current.unionByName(reduced)), touched, batch_id)
         return True
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.operators import current_state
 from tessera.operators.current_state import CurrentStateTable
 from tessera.plans import io_jobs, ratings
 from tessera.sources.csv import read_csv, write_csv, write_single_csv
@@ -94,6 +95,22 @@ def test_current_state_merges_are_order_free_and_idempotent(spark, tmp_dir):
     assert isinstance(whole, CurrentStateTable)
 
 
+def test_a_first_merge_stores_the_batch_once(spark, tmp_dir, monkeypatch):
+    kept, store = [], current_state.stored
+    monkeypatch.setattr(current_state, "stored", lambda df, *parts: kept.append(parts) or store(df, *parts))
+    # Made-up ratings with missing ids and values, and a row that stands twice.
+    rows = [(None, "m1", 4.0, 1), (None, "m1", None, 1), ("u1", "m1", None, 5), ("u1", "m1", None, 5), ("u1", "m1", 3.0, 2)]
+    typed = spark.createDataFrame(rows, "userId string, movieId string, rating double, t long").withColumn("timestamp", F.timestamp_seconds("t"))
+    at = lambda second: dt.datetime(1970, 1, 1, 0, 0, second)
+    found = lambda table: sorted(map(tuple, table.read().collect()), key=str)
+    table = ratings.latest_ratings_table(spark, os.path.join(tmp_dir, "first"))
+    assert table.merge(typed, "all") and not table.merge(typed, "all") and kept == []
+    assert found(table) == [("u1", "m1", None, at(5), 3), (None, "m1", 4.0, at(1), 2)]
+    empty = ratings.latest_ratings_table(spark, os.path.join(tmp_dir, "empty"))
+    assert empty.merge(typed.where("false"), "nothing") and empty.read().count() == 0
+    assert empty.merge(typed, "all") and len(kept) == 1 and found(empty) == found(table)
+
+
 def test_even_ranges_of_bunched_times(spark, tmp_dir):
     # Made-up ratings: a third at one second, most others within one day.
     at = lambda i: "1000000000" if i % 3 == 0 else None if i % 50 == 1 else str(1_500_000_000 + i * 7 if i % 20 else i * 10_000)
