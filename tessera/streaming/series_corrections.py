@@ -12,9 +12,10 @@ from __future__ import annotations
 import json
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,17 @@ def take_delivery(known: list[tuple], rows: list[tuple]) -> Iterator[tuple]:
     """Add rows (time, index, confirmed, death) to the known ones, which are in
     order, and give index, time and increments of all whose figures are new."""
     place = itemgetter(0, 1)
-    figures = lambda i: tuple(_increase(known[i][k], known[i - 1][k] if i else None) for k in (2, 3))
     rows = sorted(rows, key=place)
+    latest = known[-1:]
+    if all(place(a) < place(b) for a, b in pairwise([*latest, *rows])):
+        # Days in order, as most arrive: only the new rows have new figures.
+        before = latest[0] if latest else (None,) * 4
+        for row in rows:
+            yield row[1], row[0], _increase(row[2], before[2]), _increase(row[3], before[3])
+            before = row
+        known += rows
+        return
+    figures = lambda i: tuple(_increase(known[i][k], known[i - 1][k] if i else None) for k in (2, 3))
     # Of the known rows, only one that follows a new row can change.
     before = {}
     for row in rows:
@@ -62,18 +72,21 @@ def take_delivery(known: list[tuple], rows: list[tuple]) -> Iterator[tuple]:
 def correct_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Increments to send for one series' new rows, delivery by delivery."""
     known = [tuple(row) for row in json.loads(state.get[0])] if state.exists else []
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("delivery", kind="stable")
-    whole = lambda values: [None if missing else int(value) for value, missing in zip(values, values.isna(), strict=True)]
-    times = rows["Date"].to_numpy("datetime64[ns]").astype("int64").tolist()
-    arrived = zip(rows["delivery"].tolist(), times, rows["index"].tolist(), whole(rows["Confirmed"]), whole(rows["Death"]), strict=True)
+    whole = lambda values: [None if missing else int(value) for value, missing in zip(values.tolist(), values.isna().tolist(), strict=True)]
+    arrived = []
+    for rows in batches:
+        times = rows["Date"].to_numpy("datetime64[ns]").astype("int64").tolist()
+        arrived += zip(rows["delivery"].tolist(), times, rows["index"].tolist(), whole(rows["Confirmed"]), whole(rows["Death"]), strict=True)
+    arrived.sort(key=itemgetter(0))
     sent = []
     for delivery, part in groupby(arrived, key=itemgetter(0)):
         sent += [(delivery, *figures) for figures in take_delivery(known, [row[1:] for row in part])]
     state.update((json.dumps(known),))
-    out = pd.DataFrame(sent, columns=["delivery", "index", "Date", "Confirm_today", "Death_today"])
-    out.insert(2, "Province_and_State", key[0])
-    out.insert(3, "Country", key[1])
-    yield out.astype({"Date": "datetime64[ns]", "Confirm_today": "Int32", "Death_today": "Int32"})
+    deliveries, indexes, times, confirmed, deaths = zip(*sent, strict=True)
+    yield pd.DataFrame({
+        "delivery": deliveries, "index": indexes, "Province_and_State": key[0], "Country": key[1], "Date": np.array(times, "datetime64[ns]"),
+        "Confirm_today": pd.array(confirmed, "Int32"), "Death_today": pd.array(deaths, "Int32"),
+    })
 
 
 def late_day_corrections(spark: SparkSession, landing: str, root: str) -> DataFrame:
@@ -84,11 +97,9 @@ def late_day_corrections(spark: SparkSession, landing: str, root: str) -> DataFr
         correct_series, StructType.fromDDL(SENT), StructType.fromDDL("known string"), "append", GroupStateTimeout.NoTimeout
     )
     run_append(sent, f"{root}/sent", f"{root}/checkpoint")
-    figures = F.struct("Confirm_today", "Death_today")
     ends = spark.read.schema(SENT).parquet(f"{root}/sent").groupBy("index", "Province_and_State", "Country", "Date")
-    ends = ends.agg(F.min_by(figures, "delivery").alias("first"), F.max_by(figures, "delivery").alias("last"))
-    return ends.select(
-        "index", "Province_and_State", "Country", "Date",
-        F.col("first.Confirm_today").alias("first_confirm"), F.col("last.Confirm_today").alias("Confirm_today"),
-        F.col("first.Death_today").alias("first_death"), F.col("last.Death_today").alias("Death_today"),
+    # One number each, not a struct of both: only such a minimum can be hashed instead of sorted.
+    return ends.agg(
+        F.min_by("Confirm_today", "delivery").alias("first_confirm"), F.max_by("Confirm_today", "delivery").alias("Confirm_today"),
+        F.min_by("Death_today", "delivery").alias("first_death"), F.max_by("Death_today", "delivery").alias("Death_today"),
     )

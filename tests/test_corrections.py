@@ -1,5 +1,6 @@
 """Increments sent again when an earlier day comes late, against all rows at once."""
 
+import datetime as dt
 import random
 
 from tessera.streaming import series_corrections
@@ -30,3 +31,31 @@ def test_a_late_day_looks_only_at_its_neighbours(monkeypatch):
     known = [(day, day, day, 0) for day in range(10_000) if day != 50]
     assert list(take_delivery(known, [(50, 50, 50, 0)])) == [(50, 50, 1, 0), (51, 51, 1, 0)]
     assert len(looked) < 20
+
+
+def test_days_in_order_look_only_at_the_latest(monkeypatch):
+    monkeypatch.setattr(series_corrections, "insort", None)
+    known = [(day, day, day, 0) for day in range(50)]
+    assert list(take_delivery(known, [(50, 51, 60, None), (50, 50, None, 2)])) == [(50, 50, None, 2), (51, 50, 60, None)]
+    assert known[-2:] == [(50, 50, None, 2), (50, 51, 60, None)]
+
+
+def test_a_row_delivered_twice_keeps_one_figure():
+    known = [(1, 1, 4, 0)]
+    assert list(take_delivery(known, [(2, 2, 9, 1), (2, 2, 9, 1)])) == [(2, 2, 5, 1), (2, 2, 5, 1)]
+
+
+def test_first_and_last_figures_over_two_runs(spark, tmp_dir):
+    # Made-up totals: the second day comes last, and a location lacks its country.
+    day = lambda n: dt.datetime(2020, 3, n)
+    rows = lambda delivery, n, *totals: [(delivery, 2 * n, "-", "A", day(n), *totals), (delivery, 2 * n + 1, "-", None, day(n), None, totals[1])]
+    land = lambda name, found: spark.createDataFrame(found, series_corrections.LANDED).coalesce(1).write.parquet(f"{tmp_dir}/landing/{name}")
+    land("a", rows(1, 1, 5, 0) + rows(2, 3, 9, 4))
+    assert series_corrections.late_day_corrections(spark, f"{tmp_dir}/landing", tmp_dir).count() == 4
+    land("b", rows(3, 2, 7, None))
+    found = series_corrections.late_day_corrections(spark, f"{tmp_dir}/landing", tmp_dir)
+    assert sorted(tuple(r)[:1] + tuple(r)[4:] for r in found.collect()) == [
+        (2, 5, 5, 0, 0), (3, None, None, 0, 0), (4, 2, 2, None, None), (5, None, None, None, None), (6, 4, 2, 4, 4), (7, None, None, 4, 4)
+    ]
+    # Sorting all sent figures is not needed to find the first and the last.
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
